@@ -529,3 +529,32 @@ def category_scd(spark: SparkSession, folder: str) -> DataFrame:
     history = category_history(read_table_file(spark, folder, "category_documents"))
     return publish(spark, history, lake, lake.cleansed_db, "category_history",
                    lake.path("cleansed", "category_history"))
+
+
+# ---------------------------------------------------------------- landing
+
+REGIONAL_FILE = r"^([A-Za-z]{2})videos"
+
+
+def land_regional_files(spark: SparkSession, src: str, dst: str) -> DataFrame:
+    """Land flat ``XXvideos*.csv`` files into ``region=xx`` folders of the raw zone.
+
+    The region is the file name's two letters, lower-cased. Dynamic partition
+    overwrite replaces a region's files on a rerun instead of adding to them.
+    Returns the landed rows read back from ``dst``.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("pathGlobFilter", "[A-Za-z][A-Za-z]videos*.csv")
+           .csv(src))
+    named = raw.select("*", F.col("_metadata.file_name").alias("file_name"),
+                       F.lower(F.regexp_extract(F.col("_metadata.file_name"), REGIONAL_FILE, 1))
+                       .alias("region"))
+    (named.repartition("region").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("header", True).option("escape", '"')
+     .partitionBy("region").csv(dst))
+    landed = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("basePath", dst).csv(dst))
+    return landed.select("file_name", F.col("line_number").try_cast("bigint").alias("line_number"),
+                         "video_id", "trending_date", "region")
