@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.operators.cleanse import quote
 
@@ -29,6 +30,29 @@ def exact_sum(c: Column | str, scale: int = 6) -> Column:
     return F.sum(col.try_cast(f"decimal(28,{scale})")).cast("double")
 
 
+_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
+                T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def drop_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key`` where rows sharing a key are copies of each other.
+
+    Variable-width columns (text, nested) join the grouping key and fixed-width
+    ones are carried with ``first``, so the de-duplication runs as a hash
+    aggregate; ``dropDuplicates`` would fall back to a sort-based aggregate
+    whenever a text column rides along.
+    """
+    fixed = [f.name for f in df.schema.fields if f.name not in key
+             and (isinstance(f.dataType, _FIXED_WIDTH)
+                  or (isinstance(f.dataType, T.DecimalType) and f.dataType.precision <= 18))]
+    groups = [c for c in df.columns if c not in fixed]
+    if not fixed:
+        return df.select(*[F.col(quote(c)) for c in groups]).distinct()
+    out = df.groupBy(*[F.col(quote(c)) for c in groups]).agg(
+        *[F.first(F.col(quote(c))).alias(c) for c in fixed])
+    return out.select(*[F.col(quote(c)) for c in df.columns])
+
+
 def plan_size_bytes(df: DataFrame) -> int | None:
     """Catalyst's size estimate of ``df``'s optimized plan, or None if unknown."""
     try:

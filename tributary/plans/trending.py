@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tributary.functions.parse import WHOLE_NUMBER, iso_date, utc_instant
 from tributary.functions.tags import tag_array
 from tributary.lake import Lake
-from tributary.operators.analytics import join_dimension, top_ranked
+from tributary.session import cut_lineage
+from tributary.operators.analytics import drop_copies, join_dimension, top_ranked
 from tributary.operators.nested import flatten, unwrap
 from tributary.sinks.files import write_parquet, write_table
 from tributary.sources.catalog import ensure_database
@@ -227,7 +228,7 @@ def video_rows(spark: SparkSession, folder: str) -> DataFrame:
 def video_lines(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     """Video rows with copies of one line (same file and line number) collapsed."""
     cols = list(dict.fromkeys([*LINE_KEY, *columns]))
-    return video_rows(spark, folder).select(*cols).dropDuplicates(LINE_KEY)
+    return drop_copies(video_rows(spark, folder).select(*cols), LINE_KEY)
 
 
 def video_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,7 +266,8 @@ def video_tag_pairs(spark: SparkSession, folder: str, k: int = 20, seed_tags: in
     in a top-k pair, so pairs are formed only among those tags, per video.
     The result is exact.
     """
-    vt = _region_tags(spark, folder)
+    # Read four times below, so materialised once in the shared checkpoint folder.
+    vt = cut_lineage(_region_tags(spark, folder))
     tag_counts = vt.groupBy("region", "tag").agg(F.count(F.lit(1)).alias("tag_videos"))
 
     def pair_counts(tags: DataFrame) -> DataFrame:
@@ -275,10 +277,12 @@ def video_tag_pairs(spark: SparkSession, folder: str, k: int = 20, seed_tags: in
                 .groupBy("region", "tag_a", "tag_b").agg(F.count(F.lit(1)).alias("videos")))
 
     seeds = top_ranked(tag_counts, ["region"], "tag_videos", seed_tags, item=["tag"])
-    seed_pairs = pair_counts(vt.join(seeds.select("region", "tag"), ["region", "tag"]))
+    # Seeds are about seed_tags per region (plus ties) and the floor one row per
+    # region: both bounded by the number of regions, so both are broadcast.
+    seed_pairs = pair_counts(vt.join(F.broadcast(seeds.select("region", "tag")), ["region", "tag"]))
     floor = (top_ranked(seed_pairs, ["region"], "videos", k, item=["tag_a", "tag_b"])
              .groupBy("region").agg(F.min("videos").alias("floor")))
-    eligible = (tag_counts.join(floor, "region", "left")
+    eligible = (tag_counts.join(F.broadcast(floor), "region", "left")
                 .where(F.col("tag_videos") >= F.coalesce(F.col("floor"), F.lit(1)))
                 .select("region", "tag"))
     pairs = pair_counts(vt.join(eligible, ["region", "tag"]))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.parse import text_to_double, text_to_long, trimmed, wallclock_timestamp
 from tributary.lake import Lake
-from tributary.operators.analytics import exact_sum, top_ranked
+from tributary.operators.analytics import drop_copies, exact_sum, top_ranked
 from tributary.operators.cleanse import apply_mapping, drop_null_fields, drop_null_rows, resolve_choice
 from tributary.sinks.files import load_table, write_parquet, write_table
 from tributary.sources.catalog import ensure_database, ensure_table, register_table
@@ -71,14 +71,14 @@ def green_rows(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("source_file").startswith(GREEN_PREFIX))
 
 
-def distinct_lines(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Green lines with twice-delivered copies collapsed, carrying only ``columns``.
+def distinct_lines(raw: DataFrame, **columns: Column) -> DataFrame:
+    """Green lines with twice-delivered copies collapsed, carrying the parsed ``columns``.
 
-    Copies are equal in every column, so any one stands for the line. Projecting
-    first keeps the shuffle to the columns the job needs.
+    Fields are parsed before the shuffle, so only the key and typed (mostly
+    fixed-width) values travel, and the de-duplication runs as a hash aggregate.
     """
-    cols = list(dict.fromkeys([*LINE_KEY, *columns]))
-    return green_rows(raw).select(*cols).dropDuplicates(LINE_KEY)
+    return drop_copies(green_rows(raw).select(
+        *LINE_KEY, *[expr.alias(name) for name, expr in columns.items()]), LINE_KEY)
 
 
 def num(name: str) -> Column:
@@ -204,30 +204,28 @@ def trip_fare_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_daily_fare_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and fare and total sums per pickup date (NULL date for unreadable pickups)."""
-    lines = distinct_lines(raw_trips(spark, folder),
-                           ["lpep_pickup_datetime", "fare_amount", "total_amount"])
-    return (lines.groupBy(F.to_date(pickup()).alias("pickup_date"))
+    lines = distinct_lines(raw_trips(spark, folder), pickup_date=F.to_date(pickup()),
+                           fare=num("fare_amount"), total=num("total_amount"))
+    return (lines.groupBy("pickup_date")
             .agg(F.count(F.lit(1)).alias("trips"),
-                 exact_sum(num("fare_amount")).alias("fare_total"),
-                 exact_sum(num("total_amount")).alias("amount_total")))
+                 exact_sum("fare").alias("fare_total"),
+                 exact_sum("total").alias("amount_total")))
 
 
 def trip_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and mean distance by weekday (1 = Monday) and hour of the written pickup."""
-    lines = distinct_lines(raw_trips(spark, folder), ["lpep_pickup_datetime", "trip_distance"])
-    t = lines.select(pickup().alias("t"), num("trip_distance").alias("d")).where("t IS NOT NULL")
-    return (t.groupBy((F.weekday(F.to_date("t")) + 1).cast("int").alias("weekday"),
-                      F.hour("t").cast("int").alias("hour"))
+    t = distinct_lines(raw_trips(spark, folder), t=pickup(), d=num("trip_distance"))
+    return (t.where("t IS NOT NULL")
+            .groupBy((F.weekday(F.to_date("t")) + 1).cast("int").alias("weekday"),
+                     F.hour("t").cast("int").alias("hour"))
             .agg(F.count(F.lit(1)).alias("trips"), F.avg("d").alias("avg_distance")))
 
 
 def trip_location_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per pickup location: trips, mean distance and fare, total fare, tip share of card trips."""
-    lines = distinct_lines(raw_trips(spark, folder),
-                           ["pulocationid", "trip_distance", "fare_amount", "tip_amount", "payment_type"])
-    t = lines.select(num("pulocationid").alias("pulocationid"), num("trip_distance").alias("d"),
-                     num("fare_amount").alias("fare"), num("tip_amount").alias("tip"),
-                     num("payment_type").alias("pay"))
+    t = distinct_lines(raw_trips(spark, folder), pulocationid=num("pulocationid"),
+                       d=num("trip_distance"), fare=num("fare_amount"), tip=num("tip_amount"),
+                       pay=num("payment_type"))
     card = (F.col("pay") == 1) & (F.col("fare") > 0) & F.col("tip").isNotNull()
     tips = exact_sum(F.when(card, F.col("tip")))
     fares = exact_sum(F.when(card, F.col("fare")))
@@ -238,12 +236,10 @@ def trip_location_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _od_lines(spark: SparkSession, folder: str) -> DataFrame:
-    lines = distinct_lines(raw_trips(spark, folder),
-                           ["pulocationid", "dolocationid", "fare_amount", "trip_distance"])
-    return (lines.select(num("pulocationid").alias("pulocationid"),
-                         num("dolocationid").alias("dolocationid"),
-                         num("fare_amount").alias("fare"), num("trip_distance").alias("d"))
-            .where("pulocationid IS NOT NULL AND dolocationid IS NOT NULL"))
+    lines = distinct_lines(raw_trips(spark, folder), pulocationid=num("pulocationid"),
+                           dolocationid=num("dolocationid"), fare=num("fare_amount"),
+                           d=num("trip_distance"))
+    return lines.where("pulocationid IS NOT NULL AND dolocationid IS NOT NULL")
 
 
 def trip_od_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,10 +258,11 @@ def trip_top_routes(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 def trip_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Share of trips, mean tip and mean total amount by payment type."""
-    lines = distinct_lines(raw_trips(spark, folder), ["payment_type", "tip_amount", "total_amount"])
-    per_type = (lines.groupBy(num("payment_type").alias("payment_type"))
-                .agg(F.count(F.lit(1)).alias("trips"), F.avg(num("tip_amount")).alias("avg_tip"),
-                     F.avg(num("total_amount")).alias("avg_total")))
+    lines = distinct_lines(raw_trips(spark, folder), payment_type=num("payment_type"),
+                           tip=num("tip_amount"), total=num("total_amount"))
+    per_type = (lines.groupBy("payment_type")
+                .agg(F.count(F.lit(1)).alias("trips"), F.avg("tip").alias("avg_tip"),
+                     F.avg("total").alias("avg_total")))
     # One row per payment type: the total over this small result is cheap.
     everything = Window.partitionBy()
     return per_type.select("payment_type", "trips",
@@ -275,23 +272,23 @@ def trip_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_store_forward_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each vendor's trips that were stored in the vehicle and forwarded later."""
-    lines = distinct_lines(raw_trips(spark, folder), ["vendorid", "store_and_fwd_flag"])
     flag = F.lower(trimmed("store_and_fwd_flag"))
-    return (lines.groupBy(num("vendorid").alias("vendorid"))
+    lines = distinct_lines(raw_trips(spark, folder), vendorid=num("vendorid"),
+                           flagged=F.when(flag.isNotNull(), (flag == "y").cast("int")))
+    return (lines.groupBy("vendorid")
             .agg(F.count(F.lit(1)).alias("trips"),
-                 (F.count_if(flag == "y") / F.count(flag)).alias("flagged_share")))
+                 (F.sum("flagged") / F.count("flagged")).alias("flagged_share")))
 
 
 def trip_vendor_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly trips and fare, tip and total sums per vendor."""
-    lines = distinct_lines(raw_trips(spark, folder),
-                           ["vendorid", "lpep_pickup_datetime", "fare_amount", "tip_amount", "total_amount"])
-    return (lines.groupBy(num("vendorid").alias("vendorid"),
-                          F.date_format(pickup(), "yyyy-MM").alias("month"))
+    lines = distinct_lines(raw_trips(spark, folder), vendorid=num("vendorid"), t=pickup(),
+                           fare=num("fare_amount"), tip=num("tip_amount"), total=num("total_amount"))
+    return (lines.groupBy("vendorid", F.date_format("t", "yyyy-MM").alias("month"))
             .agg(F.count(F.lit(1)).alias("trips"),
-                 exact_sum(num("fare_amount")).alias("fare_total"),
-                 exact_sum(num("tip_amount")).alias("tip_total"),
-                 exact_sum(num("total_amount")).alias("amount_total")))
+                 exact_sum("fare").alias("fare_total"),
+                 exact_sum("tip").alias("tip_total"),
+                 exact_sum("total").alias("amount_total")))
 
 
 def trip_rolling_7day(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,10 +297,9 @@ def trip_rolling_7day(spark: SparkSession, folder: str) -> DataFrame:
     Daily counts are aggregated first, so each location's window holds at most
     one row per day, however many trips it has.
     """
-    lines = distinct_lines(raw_trips(spark, folder), ["pulocationid", "lpep_pickup_datetime"])
-    daily = (lines.select(num("pulocationid").alias("pulocationid"),
-                          F.to_date(pickup()).alias("pickup_date"))
-             .where("pulocationid IS NOT NULL AND pickup_date IS NOT NULL")
+    lines = distinct_lines(raw_trips(spark, folder), pulocationid=num("pulocationid"),
+                           pickup_date=F.to_date(pickup()))
+    daily = (lines.where("pulocationid IS NOT NULL AND pickup_date IS NOT NULL")
              .groupBy("pulocationid", "pickup_date").agg(F.count(F.lit(1)).alias("trips")))
     week = (Window.partitionBy("pulocationid").orderBy(F.unix_date("pickup_date"))
             .rangeBetween(-6, 0))
@@ -311,10 +307,8 @@ def trip_rolling_7day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _durations(spark: SparkSession, folder: str) -> DataFrame:
-    lines = distinct_lines(raw_trips(spark, folder),
-                           ["pulocationid", "lpep_pickup_datetime", "lpep_dropoff_datetime"])
-    return lines.select(num("pulocationid").alias("pulocationid"),
-                        pickup().alias("start"), dropoff().alias("end"))
+    return distinct_lines(raw_trips(spark, folder), pulocationid=num("pulocationid"),
+                          start=pickup(), end=dropoff())
 
 
 def trip_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,8 +334,8 @@ def trip_fare_quantiles_approx(spark: SparkSession, folder: str, accuracy: int =
     ``percentile_approx`` keeps a bounded sketch per group; ``accuracy`` 10000
     bounds the rank error to n/10000, well inside one percent.
     """
-    lines = distinct_lines(raw_trips(spark, folder), ["pulocationid", "fare_amount"])
-    f = (lines.select(num("pulocationid").alias("pulocationid"), num("fare_amount").alias("fare"))
+    f = (distinct_lines(raw_trips(spark, folder), pulocationid=num("pulocationid"),
+                        fare=num("fare_amount"))
          .where("fare IS NOT NULL"))
     return (f.groupBy("pulocationid")
             .agg(F.count(F.lit(1)).alias("trips"),
@@ -362,14 +356,14 @@ def trip_peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
     days = d.select("start", "end", F.explode(F.sequence(
         F.to_date("start"), F.to_date(F.col("end") - F.expr("INTERVAL 1 MICROSECOND")))).alias("day"))
     day_start = F.col("day").cast("timestamp_ntz")
-    seg = days.select(
-        "day",
-        F.greatest(F.col("start"), day_start).alias("seg_start"),
-        F.least(F.col("end"), day_start + F.expr("INTERVAL 1 DAY")).alias("seg_end"),
-    )
-    changes = seg.select("day", F.col("seg_start").alias("at"), F.lit(1).alias("delta")).unionByName(
-        seg.where(F.to_date("seg_end") == F.col("day"))
-        .select("day", F.col("seg_end").alias("at"), F.lit(-1).alias("delta")))
+    seg_start = F.greatest(F.col("start"), day_start)
+    seg_end = F.col("end")
+    # +1 where the day's segment starts; -1 where the trip ends, if it ends that day.
+    events = F.filter(F.array(
+        F.struct(seg_start.alias("at"), F.lit(1).alias("delta")),
+        F.struct(seg_end.alias("at"), F.when(F.to_date(seg_end) == F.col("day"), F.lit(-1))
+                 .alias("delta"))), lambda e: e["delta"].isNotNull())
+    changes = days.select("day", F.explode(events).alias("e")).select("day", "e.at", "e.delta")
     per_moment = changes.groupBy("day", "at").agg(F.sum("delta").alias("delta"))
     running = per_moment.withColumn(
         "in_progress",
