@@ -411,10 +411,13 @@ def trip_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 def trip_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per distinct set of the 19 raw fields, with its first occurrence and count."""
     lake = Lake.for_run(spark, "trip-dedup")
+    # The 19 fields grouped as one array key: exact, NULL matching NULL.
+    fields = F.array(*[F.col(c) for c in TRIP_FIELDS])
     trips = (green_rows(raw_trips(spark, folder))
-             .groupBy(*TRIP_FIELDS)
+             .groupBy(fields.alias("fields"))
              .agg(F.min(F.struct(*LINE_KEY)).alias("first"), F.count(F.lit(1)).alias("occurrences"))
-             .select("first.source_file", "first.line_number", "occurrences", *TRIP_FIELDS))
+             .select("first.source_file", "first.line_number", "occurrences",
+                     *[F.col("fields")[i].alias(c) for i, c in enumerate(TRIP_FIELDS)]))
     ensure_database(spark, lake.cleansed_db, lake.path("_catalog", lake.cleansed_db))
     name = f"{lake.cleansed_db}.green_trips_distinct"
     write_table(trips, name, lake.path("cleansed", "green_trips_distinct"))
