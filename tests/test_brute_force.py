@@ -145,3 +145,18 @@ def test_fetch_retries_transport_failures_and_records_status(spark):
     with pytest.raises(Exception, match="HTTP 429"):
         fetch_json(requests.where("league = 2"), "https://api.invalid", ["league", "season"],
                    transport=transport, retry_wait=0, fail_on_status=True).collect()
+
+
+def test_latest_stats_merged_file_by_file_equals_one_batch(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = trending.video_lines(spark, folder, ["region", "video_id", "trending_date",
+                                                *trending.LATEST_FIGURES])
+    files = [r.source_file for r in rows.select("source_file").distinct().collect()]
+    state = None
+    for name in files + files[:2]:
+        part = trending.latest_stats_parts(rows.where(F.col("source_file") == name))
+        state = trending.merge_latest_stats(state, part)
+        state = spark.createDataFrame(state.collect(), state.schema)
+    merged = sorted(tuple(r) for r in trending.latest_stats_view(state).collect())
+    batch = sorted(tuple(r) for r in trending.video_latest_stats(spark, folder).collect())
+    assert merged == batch

@@ -389,23 +389,47 @@ def video_publish_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
                            (F.col("videos") / F.sum("videos").over(region)).alias("share"))
 
 
-def video_latest_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest trending figures and trending span of each regional video."""
-    lines = video_lines(spark, folder, ["region", "video_id", "trending_date", "views", "likes",
-                                        "dislikes", "comment_count", "title", "channel_title",
-                                        "category_id"])
-    figures = F.struct("views", "likes", "dislikes", "comment_count", "title", "channel_title",
-                       "category_id")
+LATEST_FIGURES = ["views", "likes", "dislikes", "comment_count", "title", "channel_title",
+                  "category_id"]
+
+
+def latest_stats_parts(lines: DataFrame) -> DataFrame:
+    """Per (region, video_id): its latest line's figures, the ordering key of that line
+    and the set of its trending dates. Parts of different files merge exactly."""
+    figures = F.struct(*LATEST_FIGURES)
     order = F.struct("trending_date", "source_file", "line_number")
     return (lines.groupBy("region", "video_id")
-            .agg(F.count_distinct("trending_date").alias("trending_days"),
-                 F.min("trending_date").alias("first"), F.max("trending_date").alias("last"),
-                 F.max_by(figures, order).alias("f"))
-            .select("region", "video_id", "trending_days",
-                    iso_date("first").alias("first_trending_date"),
-                    iso_date("last").alias("last_trending_date"),
-                    "f.views", "f.likes", "f.dislikes", "f.comment_count", "f.title",
-                    "f.channel_title", "f.category_id"))
+            .agg(F.max_by(figures, order).alias("f"), F.max(order).alias("latest"),
+                 F.collect_set("trending_date").alias("dates")))
+
+
+def merge_latest_stats(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Upsert a batch's parts into the stored parts by (region, video_id).
+
+    The later line wins by (trending_date, source_file, line_number), whichever
+    side it is on; date sets are unioned (at most one entry per trending day),
+    so merging a file twice changes nothing.
+    """
+    if current is None:
+        return batch
+    return (current.unionByName(batch).groupBy("region", "video_id")
+            .agg(F.max_by("f", "latest").alias("f"), F.max("latest").alias("latest"),
+                 F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates")))
+
+
+def latest_stats_view(parts: DataFrame) -> DataFrame:
+    """The latest-stats table's columns from stored parts."""
+    return parts.select(
+        "region", "video_id", F.size("dates").cast("bigint").alias("trending_days"),
+        iso_date(F.array_min("dates")).alias("first_trending_date"),
+        iso_date(F.array_max("dates")).alias("last_trending_date"),
+        *[F.col(f"f.{c}").alias(c) for c in LATEST_FIGURES])
+
+
+def video_latest_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest trending figures and trending span of each regional video."""
+    lines = video_lines(spark, folder, ["region", "video_id", "trending_date", *LATEST_FIGURES])
+    return latest_stats_view(merge_latest_stats(None, latest_stats_parts(lines)))
 
 
 def video_top_views(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
