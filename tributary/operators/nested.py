@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,36 @@ def unwrap(
     )
 
 
+def with_row_index(
+    df: DataFrame,
+    document_key: Sequence[str],
+    field: str,
+    order: Sequence[str] | None = None,
+    index: str = "index",
+    record: str = "record",
+) -> DataFrame:
+    """Unwrap ``field`` with a 0-based index running across documents.
+
+    Documents are taken in ``order`` (default: ``document_key``); each record's
+    index is its position in its array plus the number of records in earlier
+    documents. The offsets come from a running sum over the one-row-per-document
+    size table, joined back by key, so the records themselves never pass through
+    a single-partition window.
+    """
+    order_cols = list(order or document_key)
+    sizes = df.select(*document_key, *[c for c in order_cols if c not in document_key],
+                      F.coalesce(F.size(F.col(quote(field))), F.lit(0)).alias("__size"))
+    sizes = sizes.select("*", F.greatest(F.col("__size"), F.lit(0)).alias("__n"))
+    running = Window.orderBy(*[F.col(quote(c)) for c in order_cols]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select(*document_key,
+                           F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
+    keep = [c for c in df.columns if c != field]
+    rows = unwrap(df, field, keep=keep, index="__pos", record=record)
+    return (rows.join(offsets, list(document_key))
+            .select(*keep, (F.col("__offset") + F.col("__pos")).alias(index), record))
+
+
 def _leaves(dtype: T.DataType, col: Column, name: str, sep: str,
             arrays_as_json: bool) -> list[tuple[str, Column]]:
     if isinstance(dtype, T.StructType):

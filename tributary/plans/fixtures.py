@@ -21,6 +21,7 @@ from tributary.lake import Lake
 from tributary.operators.cleanse import rename_columns, resolve_choice
 from tributary.operators.nested import flatten, unwrap
 from tributary.sinks.files import write_csv, write_parquet
+from tributary.sources.api import fetch_json
 from tributary.sources.catalog import ensure_database
 from tributary.sources.files import read_parquet, read_table_file
 
@@ -427,3 +428,16 @@ def fixtures_export(spark: SparkSession, folder: str) -> DataFrame:
     """The latest successful response of each league and season as an ordered CSV."""
     lake = Lake.for_run(spark, "fixtures-export")
     return export_fixtures(spark, responses(spark, folder), lake)
+
+
+def run(spark: SparkSession, requests: DataFrame, url: str, lake: Lake,
+        headers: dict[str, str] | None = None, transport=None) -> DataFrame:
+    """The fixtures pipeline: fetch each (league, season) request on the executors, keep
+    the responses in the raw zone, then export the latest successful one of each as CSV.
+    """
+    fetched = fetch_json(requests, url, ["league", "season"], headers=headers,
+                         transport=transport)
+    raw_path = lake.path("raw", "fixture_responses")
+    numbered = fetched.withColumn("request_id", F.monotonically_increasing_id())
+    write_parquet(numbered, raw_path, mode="append")
+    return export_fixtures(spark, read_parquet(spark, raw_path), lake)

@@ -24,11 +24,11 @@ from tributary.functions.parse import WHOLE_NUMBER, iso_date, utc_instant
 from tributary.functions.tags import tag_array
 from tributary.lake import Lake
 from tributary.session import cut_lineage
-from tributary.operators.analytics import drop_copies, join_dimension, top_ranked
+from tributary.operators.analytics import drop_copies, join_dimension, summarize, top_ranked
 from tributary.operators.nested import flatten, unwrap
 from tributary.sinks.files import write_parquet, write_table
 from tributary.sources.catalog import ensure_database
-from tributary.sources.files import read_partitioned, read_table_file
+from tributary.sources.files import read_json_documents, read_matching, read_partitioned, read_table_file
 
 # The schema of one category document, in source order.
 CATEGORY_DOCUMENT_SCHEMA = (
@@ -178,13 +178,17 @@ def trending_analytics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_summary(analytics: DataFrame) -> DataFrame:
-    """Joined rows, distinct videos, views and likes per region and category id."""
-    return (analytics.groupBy("region", "category_id")
-            .agg(F.min("snippet_title").alias("snippet_title"),
-                 F.count(F.lit(1)).alias("row_count"),
-                 F.count_distinct("video_id").alias("videos"),
-                 F.sum("views").alias("total_views"),
-                 F.sum("likes").alias("total_likes")))
+    """Joined rows, distinct videos, views and likes per region and category id.
+
+    Two ids sharing a title stay separate groups; the title is carried along.
+    """
+    return summarize(analytics, ["region", "category_id"], {
+        "snippet_title": F.min("snippet_title"),
+        "row_count": F.count(F.lit(1)),
+        "videos": F.count_distinct("video_id"),
+        "total_views": F.sum("views"),
+        "total_likes": F.sum("likes"),
+    })
 
 
 def trending_dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,8 +199,7 @@ def trending_dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
 def run(spark: SparkSession, raw_root: str, category_root: str, lake: Lake,
         regions: Sequence[str] = KEPT_REGIONS) -> DataFrame:
     """The whole trending flow over landed files: ``region=xx`` CSVs and category JSON files."""
-    docs = (spark.read.option("multiLine", True).schema(CATEGORY_DOCUMENT_SCHEMA)
-            .json(category_root)
+    docs = (read_json_documents(spark, category_root, CATEGORY_DOCUMENT_SCHEMA)
             .select(F.col("_metadata.file_name").alias("file_name"),
                     F.col("_metadata.file_modification_time").alias("landed_at"),
                     F.to_json(F.struct("kind", "etag", "items")).alias("document")))
@@ -571,10 +574,9 @@ def land_regional_files(spark: SparkSession, src: str, dst: str) -> DataFrame:
     overwrite replaces a region's files on a rerun instead of adding to them.
     Returns the landed rows read back from ``dst``.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("pathGlobFilter", "[A-Za-z][A-Za-z]videos*.csv")
-           .csv(src))
+    raw = read_matching(spark, src, "[A-Za-z][A-Za-z]videos*.csv", "csv", header="true",
+                        escape='"', multiLine="true", ignoreLeadingWhiteSpace="false",
+                        ignoreTrailingWhiteSpace="false")
     named = raw.select("*", F.col("_metadata.file_name").alias("file_name"),
                        F.lower(F.regexp_extract(F.col("_metadata.file_name"), REGIONAL_FILE, 1))
                        .alias("region"))

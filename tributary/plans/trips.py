@@ -25,7 +25,7 @@ from tributary.lake import Lake
 from tributary.operators.analytics import drop_copies, exact_sum, top_ranked
 from tributary.operators.cleanse import apply_mapping, drop_null_fields, drop_null_rows, resolve_choice
 from tributary.sinks.files import load_table, write_parquet, write_table
-from tributary.sources.catalog import ensure_database, ensure_table, register_table
+from tributary.sources.catalog import ensure_database, ensure_table, read_table, register_table
 from tributary.sources.files import read_parquet, read_table_file
 
 log = logging.getLogger("tributary.trips")
@@ -120,7 +120,7 @@ def transform(raw: DataFrame, dst: str) -> DataFrame:
 
 def transform_table(spark: SparkSession, database: str, table: str, dst: str) -> DataFrame:
     """The transform job over the raw table registered as ``database.table``."""
-    return transform(spark.table(f"{database}.{table}"), dst)
+    return transform(read_table(spark, database, table), dst)
 
 
 def trip_transform(spark: SparkSession, folder: str) -> DataFrame:

@@ -118,6 +118,11 @@ def register_table(
     return name.replace("`", "")
 
 
+def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """A registered table by database and name."""
+    return spark.table(f"{quote(database)}.{quote(table)}")
+
+
 def ensure_table(spark: SparkSession, name: str, schema: str, location: str | None = None) -> None:
     """Create ``name`` with the DDL column list ``schema`` if it does not exist yet."""
     loc = f" LOCATION '{location}'" if location else ""
