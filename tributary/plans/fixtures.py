@@ -135,7 +135,8 @@ def latest_parts(resp: DataFrame) -> DataFrame:
         F.col("record.teams.home.name").alias("home_team"),
         F.col("record.teams.away.id").alias("away_team_id"),
         F.col("record.teams.away.name").alias("away_team"),
-        F.col("record.fixture.timestamp").alias("kickoff_epoch"))
+        F.col("record.fixture.timestamp").alias("kickoff_epoch"),
+        F.col("record.fixture.referee").alias("referee"))
     order = F.struct("requested_at", "request_id", "index")
     return (r.groupBy(F.col("record.fixture.id").alias("fixture_id"))
             .agg(F.max_by(state, order).alias("s"), F.max(order).alias("latest"),
@@ -284,6 +285,24 @@ def fixture_team_form(spark: SparkSession, folder: str, last: int = 5) -> DataFr
                     F.timestamp_seconds(F.col("r")[0]["kickoff_epoch"]).alias("last_kickoff")))
 
 
+def fixture_referee_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per league, season and referee: finished fixtures, goals and the home-win share.
+
+    Over the latest state of each fixture: finished means status 'FT' with both
+    goals known; a fixture without a referee counts under a NULL referee.
+    """
+    parts = latest_parts(responses(spark, folder))
+    done = parts.where((F.col("s.status_code") == "FT") & F.col("s.goals_home").isNotNull()
+                       & F.col("s.goals_away").isNotNull())
+    home_win = F.col("s.goals_home") > F.col("s.goals_away")
+    return (done.groupBy(F.col("s.league_id").alias("league_id"),
+                         F.col("s.league_season").alias("league_season"),
+                         F.col("s.referee").alias("referee"))
+            .agg(F.count(F.lit(1)).alias("finished"),
+                 F.sum(F.col("s.goals_home") + F.col("s.goals_away")).alias("goals"),
+                 (F.count_if(home_win) / F.count(F.lit(1))).alias("home_win_share")))
+
+
 # ---------------------------------------------------------------- history and latency
 
 def state_history(resp: DataFrame) -> DataFrame:

@@ -38,3 +38,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so lost executors don't replay it."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Session settings for large runs: adaptive execution re-plans joins and
+# coalesces or splits shuffle partitions from runtime sizes, and splits skewed
+# join partitions; 128 MB input splits keep scan tasks in memory.
+SCALE_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def apply_scale_conf(spark: SparkSession) -> None:
+    """Set ``SCALE_CONF`` on a session (runtime SQL settings only)."""
+    for key, value in SCALE_CONF.items():
+        spark.conf.set(key, value)
