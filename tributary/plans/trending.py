@@ -196,19 +196,37 @@ def trending_dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard_summary(trending_analytics(spark, folder))
 
 
-def run(spark: SparkSession, raw_root: str, category_root: str, lake: Lake,
-        regions: Sequence[str] = KEPT_REGIONS) -> DataFrame:
-    """The whole trending flow over landed files: ``region=xx`` CSVs and category JSON files."""
-    docs = (read_json_documents(spark, category_root, CATEGORY_DOCUMENT_SCHEMA)
+def read_category_files(spark: SparkSession, category_root: str) -> DataFrame:
+    """Category documents landed as files, one multi-line JSON document each, read with a
+    fixed schema; a file's name and modification time stand for its delivery."""
+    return (read_json_documents(spark, category_root, CATEGORY_DOCUMENT_SCHEMA,
+                                recursiveFileLookup="true", pathGlobFilter="*_category_id.json")
             .select(F.col("_metadata.file_name").alias("file_name"),
                     F.col("_metadata.file_modification_time").alias("landed_at"),
                     F.to_json(F.struct("kind", "etag", "items")).alias("document")))
-    cats = publish(spark, cleanse_categories(docs), lake, lake.cleansed_db, "categories",
+
+
+def cleanse_category_files(spark: SparkSession, category_root: str, lake: Lake) -> DataFrame:
+    """Flatten the latest delivery of each landed category file and publish the table."""
+    cats = cleanse_categories(read_category_files(spark, category_root))
+    return publish(spark, cats, lake, lake.cleansed_db, "categories",
                    lake.path("cleansed", "categories"))
+
+
+def cleanse_landed_videos(spark: SparkSession, raw_root: str, lake: Lake,
+                          regions: Sequence[str] = KEPT_REGIONS) -> DataFrame:
+    """Read the kept regions of the ``region=xx`` CSV layout, type and publish them."""
     raw = read_regional_csv(spark, raw_root, regions)
     typed = raw.select(*[F.col(c).try_cast(t).alias(c) if t else F.col(c)
                          for c, t in VIDEO_CSV_TYPES.items()])
-    videos = publish_videos(spark, cleanse_videos(typed, regions), lake)
+    return publish_videos(spark, cleanse_videos(typed, regions), lake)
+
+
+def run(spark: SparkSession, raw_root: str, category_root: str, lake: Lake,
+        regions: Sequence[str] = KEPT_REGIONS) -> DataFrame:
+    """The whole trending flow over landed files: ``region=xx`` CSVs and category JSON files."""
+    cats = cleanse_category_files(spark, category_root, lake)
+    videos = cleanse_landed_videos(spark, raw_root, lake, regions)
     return trending_analytics_table(spark, videos, cats, lake)
 
 
