@@ -25,7 +25,9 @@ from tributary.lake import Lake
 from tributary.operators.analytics import drop_copies, exact_sum, top_ranked
 from tributary.operators.cleanse import apply_mapping, drop_null_fields, drop_null_rows, resolve_choice
 from tributary.sinks.files import load_table, write_parquet, write_table
-from tributary.sources.catalog import ensure_database, ensure_table, read_table, register_table
+from tributary.sources.catalog import (
+    crawl_schema, ensure_database, ensure_table, read_table, register_table, schema_from_crawl,
+)
 from tributary.sources.files import read_parquet, read_table_file
 
 log = logging.getLogger("tributary.trips")
@@ -173,9 +175,9 @@ def fare_report(spark: SparkSession, raw_path: str, lake: Lake) -> DataFrame | N
     """The flagship pipeline from landed raw trips to the warehouse fare table.
 
     Returns None, touching nothing, when no green file has landed. Otherwise:
-    register the raw table, transform to typed Parquet, overwrite the aggregated
-    Parquet, create the reporting schema and table if missing and load the totals
-    by position. The load overwrites, so a rerun on unchanged input leaves the
+    infer the raw schema and register the raw table with it, transform to typed
+    Parquet, overwrite the aggregated Parquet, create the reporting schema and
+    table if missing and load the totals by position. The load overwrites, so a rerun on unchanged input leaves the
     warehouse table as it was.
     """
     raw = read_parquet(spark, raw_path)
@@ -183,7 +185,8 @@ def fare_report(spark: SparkSession, raw_path: str, lake: Lake) -> DataFrame | N
         log.info("no green trip file has landed; nothing to do")
         return None
     ensure_database(spark, lake.raw_db, lake.path("_catalog", lake.raw_db))
-    table = register_table(spark, raw_path, "parquet", lake.raw_db, "green")
+    schema = schema_from_crawl(crawl_schema(spark, raw_path, "parquet"))
+    table = register_table(spark, raw_path, "parquet", lake.raw_db, "green", schema=schema)
     typed = transform_table(spark, lake.raw_db, "green", lake.path("data", "transformed", "green"))
     write_parquet(fare_totals(typed), lake.path("data", "aggregated", "green"), mode="overwrite")
     ensure_database(spark, lake.warehouse_db, lake.path("_catalog", lake.warehouse_db))
