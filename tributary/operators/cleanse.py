@@ -182,12 +182,15 @@ def drop_null_fields(df: DataFrame, how: str = "all", keep: Iterable[str] = ())
 
     Descends into structs, dropping their null leaves and any struct left empty.
     Top-level columns named in ``keep`` always stay. An empty input keeps every
-    column. One aggregate counts the non-null values of every leaf.
+    column. ``how='all'`` probes each leaf for one non-null value; ``how='any'``
+    counts the non-null values of every leaf in one aggregate.
     """
     keep = set(keep)
     paths = _leaf_paths(df.schema)
     if not paths:
         return df
+    if how == "all":
+        return _drop_all_null(df, paths, keep)
     counts = df.select(
         F.count(F.lit(1)).alias("__rows"),
         *[F.count(_path_col(p)).alias(f"__{i}") for i, p in enumerate(paths)],
@@ -201,6 +204,25 @@ def drop_null_fields(df: DataFrame, how: str = "all", keep: Iterable[str] = ())
         return n == 0 if how == "all" else n < rows
 
     doomed = {p for i, p in enumerate(paths) if dropped(i) and p[0] not in keep}
+    return _without(df, paths, doomed)
+
+
+def _drop_all_null(df: DataFrame, paths: list[tuple[str, ...]], keep: set[str]) -> DataFrame:
+    """``drop_null_fields(how='all')`` with one ``limit(1)`` probe per leaf.
+
+    A leaf stays as soon as one non-null value is found, so a probe usually
+    ends in the first split it reads; only a leaf that is null everywhere is
+    read in full, and then only that leaf.
+    """
+    if df.limit(1).count() == 0:
+        return df
+    doomed = {p for p in paths if p[0] not in keep
+              and df.where(_path_col(p).isNotNull()).limit(1).count() == 0}
+    return _without(df, paths, doomed)
+
+
+def _without(df: DataFrame, paths: list[tuple[str, ...]],
+             doomed: set[tuple[str, ...]]) -> DataFrame:
     if not doomed:
         return df
     projection: list[Column] = []
