@@ -84,3 +84,21 @@ def test_fare_report_rerun_leaves_the_warehouse_unchanged(spark, data_dir, tmp_d
     empty.write.parquet(f"{tmp_dir}/no_green")
     assert trips.fare_report(spark, f"{tmp_dir}/no_green", lake) is None
     assert spark.table("wh_rerun.green").count() == len(first)
+
+
+def test_daily_totals_merge_is_idempotent_and_takes_late_files(spark, data_dir, tmp_dir):
+    from tributary.plans import trip_quality
+
+    folder = os.path.join(data_dir, "sf0.001")
+    raw = trips.green_rows(trips.raw_trips(spark, folder))
+    files = sorted(r.source_file for r in raw.select("source_file").distinct().collect())
+    state = f"{tmp_dir}/daily"
+    v = trip_quality.merge_daily_totals(spark, state, raw, files[1:], -1)
+    again = trip_quality.merge_daily_totals(spark, state, raw, files[1:2], v)
+    assert again == v
+    v = trip_quality.merge_daily_totals(spark, state, raw, files[:1], v)
+    merged = sorted(map(tuple, trip_quality.daily_totals_view(spark, state, v).collect()), key=str)
+    one = trip_quality.merge_daily_totals(spark, f"{tmp_dir}/one", raw, files, -1)
+    batch = sorted(map(tuple, trip_quality.daily_totals_view(spark, f"{tmp_dir}/one", one).collect()),
+                   key=str)
+    assert merged == batch
