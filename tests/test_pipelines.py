@@ -102,3 +102,31 @@ def test_daily_totals_merge_is_idempotent_and_takes_late_files(spark, data_dir,
     batch = sorted(map(tuple, trip_quality.daily_totals_view(spark, f"{tmp_dir}/one", one).collect()),
                    key=str)
     assert merged == batch
+
+
+def test_state_history_merged_day_by_day_equals_one_pass(spark, data_dir, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from tributary.sources.catalog import ensure_database
+
+    folder = os.path.join(data_dir, "sf0.01")
+    resp = fixtures.responses(spark, folder)
+    days = sorted(r.d for r in resp.select(F.to_date("requested_at").alias("d")).distinct().collect())
+    ensure_database(spark, "history_days")
+    table, path = "history_days.snapshots", f"{tmp_dir}/snapshots"
+    history = None
+    for day in [*days, days[-1]]:
+        todays = resp.where(F.to_date("requested_at") == F.lit(day))
+        snapshots = fixtures.append_snapshots(spark, todays, table, path)
+        merged = fixtures.merge_state_history(history, snapshots, todays)
+        history = spark.createDataFrame(merged.collect(), merged.schema)
+    whole = sorted(map(tuple, fixtures.state_history(resp).collect()), key=str)
+    assert sorted(map(tuple, history.collect()), key=str) == whole
+    assert spark.table(table).count() == fixtures.snapshot_rows(resp).count()
+
+
+def test_fare_aggregate_refuses_missing_arguments(spark):
+    import pytest
+
+    with pytest.raises(SystemExit):
+        trips.fare_aggregate_job(spark, ["in", "out", "run", "task"])

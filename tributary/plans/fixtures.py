@@ -305,13 +305,15 @@ def fixture_referee_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- history and latency
 
-def state_history(resp: DataFrame) -> DataFrame:
+def history_from_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per fixture and run of consecutive snapshots with an unchanged state.
 
-    A fixture listed twice in one response counts by its later element. Runs are
-    found with a running count of state changes over the fixture's snapshots.
+    ``snapshots`` has the snapshot table's columns. A fixture listed twice in
+    one response counts by its later element. Runs are found with a running
+    count of state changes over the fixture's snapshots (a window per fixture,
+    bounded by the responses that list it).
     """
-    snaps = (snapshot_rows(resp).where(F.col("fixture_id").isNotNull())
+    snaps = (snapshots.where(F.col("fixture_id").isNotNull())
              .groupBy("fixture_id", "request_id", "requested_at")
              .agg(F.max_by(F.struct(F.col("fixture_status_code").alias("status_code"),
                                     "goals_home", "goals_away"), F.col("index")).alias("st")))
@@ -331,10 +333,37 @@ def state_history(resp: DataFrame) -> DataFrame:
                     F.col("valid_to").isNull().alias("is_current")))
 
 
+def state_history(resp: DataFrame) -> DataFrame:
+    """The state history over all of ``resp``."""
+    return history_from_snapshots(snapshot_rows(resp))
+
+
+def merge_state_history(history: DataFrame | None, snapshots: DataFrame,
+                        day: DataFrame) -> DataFrame:
+    """Merge a day's responses into the history.
+
+    ``snapshots`` is the snapshot table after the day's records were appended
+    (appending skips responses already there). Only fixtures the day lists are
+    recomputed, from their snapshots; every other fixture keeps its rows. A
+    state change closes the current row and opens a new one; rerunning a day
+    already merged recomputes the same rows.
+    """
+    touched = (snapshot_rows(day).where(F.col("fixture_id").isNotNull())
+               .select("fixture_id").distinct())
+    redone = history_from_snapshots(snapshots.join(touched, "fixture_id", "left_semi"))
+    if history is None:
+        return redone
+    return history.join(touched, "fixture_id", "left_anti").unionByName(redone)
+
+
 def fixture_state_history(spark: SparkSession, folder: str) -> DataFrame:
     """History of each fixture's status and score, one row per period of unchanged state."""
     lake = Lake.for_run(spark, "fixture-state-history")
-    history = state_history(responses(spark, folder))
+    ensure_database(spark, lake.raw_db, lake.path("_catalog", lake.raw_db))
+    resp = responses(spark, folder)
+    snapshots = append_snapshots(spark, resp, f"{lake.raw_db}.fixture_snapshots",
+                                 lake.path("raw", "fixture_snapshots"))
+    history = merge_state_history(None, snapshots, resp)
     path = lake.path("cleansed", "fixture_history")
     write_parquet(history, path)
     return read_parquet(spark, path)
