@@ -160,3 +160,17 @@ def test_latest_stats_merged_file_by_file_equals_one_batch(spark, data_dir):
     merged = sorted(tuple(r) for r in trending.latest_stats_view(state).collect())
     batch = sorted(tuple(r) for r in trending.video_latest_stats(spark, folder).collect())
     assert merged == batch
+
+
+def test_category_history_merged_delivery_by_delivery(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    docs = spark.read.parquet(f"{folder}/category_documents.parquet")
+    order = [r.landed_at for r in docs.select("landed_at").orderBy("landed_at").collect()]
+    history = None
+    for landed in [*order, order[-1]]:
+        received = docs.where(F.col("landed_at") <= F.lit(landed))
+        new = docs.where(F.col("landed_at") == F.lit(landed))
+        merged = trending.merge_category_history(history, received, new)
+        history = spark.createDataFrame(merged.collect(), merged.schema)
+    whole = sorted(map(tuple, trending.category_history(docs).collect()), key=nulls_first)
+    assert sorted(map(tuple, history.collect()), key=nulls_first) == whole

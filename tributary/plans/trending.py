@@ -572,10 +572,30 @@ def category_history(docs: DataFrame) -> DataFrame:
                     "valid_to", F.col("valid_to").isNull().alias("is_current")))
 
 
+def merge_category_history(history: DataFrame | None, deliveries: DataFrame,
+                           new: DataFrame) -> DataFrame:
+    """Merge new deliveries into the category history.
+
+    ``deliveries`` holds every delivery received so far (the new ones
+    included); only the regions the new deliveries belong to are rebuilt from
+    their deliveries, every other region keeps its rows. Replaying a delivery
+    rebuilds the same rows.
+    """
+    touched = new.select(region_of_category_file("file_name").alias("region")).distinct()
+    regional = deliveries.withColumn("__region", region_of_category_file("file_name"))
+    rebuilt = category_history(
+        regional.join(touched.withColumnRenamed("region", "__region"), "__region", "left_semi")
+        .drop("__region"))
+    if history is None:
+        return rebuilt
+    return history.join(touched, "region", "left_anti").unionByName(rebuilt)
+
+
 def category_scd(spark: SparkSession, folder: str) -> DataFrame:
     """History of each region's categories across document deliveries."""
     lake = Lake.for_run(spark, "category-scd")
-    history = category_history(read_table_file(spark, folder, "category_documents"))
+    docs = read_table_file(spark, folder, "category_documents")
+    history = merge_category_history(None, docs, docs)
     return publish(spark, history, lake, lake.cleansed_db, "category_history",
                    lake.path("cleansed", "category_history"))
 
