@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tributary.operators.analytics import exact_sum, grouped_sum, join_dimension, top_ranked
+from tributary.operators.analytics import exact_sum, grouped_sum, join_dimension, rank_desc, top_ranked
 
 
 def brute_top(rows, k):
@@ -60,3 +60,39 @@ def test_join_dimension_broadcasts_only_small_sides(spark):
     assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
     big = join_dimension(fact, dim, ["k"], limit_bytes=0)
     assert big.count() == 1000
+
+
+def brute_rank(rows):
+    """SQL rank() of score descending, NULLs last, within each group (NULL groups together)."""
+    out = []
+    for g, item, score in rows:
+        peers = [s for g2, _, s in rows if g2 == g]
+        if score is None:
+            rank = sum(1 for s in peers if s is not None) + 1
+        else:
+            rank = sum(1 for s in peers if s is not None and s > score) + 1
+        out.append((g, item, score, rank))
+    return sorted(out, key=repr)
+
+
+def test_rank_desc_matches_brute_force_with_hot_group(spark):
+    rng = random.Random(11)
+    # One hot group with most rows and many tied scores, NULL scores and a NULL group.
+    rows = []
+    for n in range(1500):
+        g = rng.choice(["hot"] * 6 + ["a", "b", None])
+        score = None if rng.random() < 0.05 else rng.randrange(40)
+        rows.append((g, f"i{n}", score))
+    rows += [("hot", "dup", 7), ("hot", "dup", 7), ("solo", "only", None)]
+    df = spark.createDataFrame(rows, "g string, item string, score int")
+    got = sorted(((r.g, r.item, r.score, r.rank) for r in rank_desc(df, ["g"], "score", blocks=5).collect()),
+                 key=repr)
+    assert got == brute_rank(rows)
+
+
+def test_rank_desc_distinct_scores(spark):
+    rows = [("x", f"i{n}", float(n)) for n in range(300)] + [("y", "z", 1.5)]
+    df = spark.createDataFrame(rows, "g string, item string, score double")
+    got = sorted(((r.g, r.item, r.score, r.rank) for r in rank_desc(df, ["g"], "score", blocks=8).collect()),
+                 key=repr)
+    assert got == brute_rank(rows)

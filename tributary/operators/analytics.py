@@ -143,3 +143,63 @@ def top_ranked(
     final = Window.partitionBy(*group_cols).orderBy(order)
     return (candidates.withColumn(rank, F.rank().over(final).cast("int"))
             .where(F.col(rank) <= k))
+
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str,
+                    broadcast_right: bool = False) -> DataFrame:
+    """Join on equal ``keys`` where NULL matches NULL; keeps ``left``'s key columns."""
+    renamed = right.withColumnsRenamed({k: f"__r{i}" for i, k in enumerate(keys)})
+    if broadcast_right:
+        renamed = F.broadcast(renamed)
+    cond = [left[quote(k)].eqNullSafe(F.col(f"__r{i}")) for i, k in enumerate(keys)]
+    return left.join(renamed, cond, how).drop(*[f"__r{i}" for i in range(len(keys))])
+
+
+def rank_desc(
+    df: DataFrame,
+    groups: Sequence[str],
+    score: str,
+    rank: str = "rank",
+    blocks: int = 64,
+    accuracy: int = 10000,
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """``df`` with SQL ``rank()`` of ``score`` descending (NULLs last) within ``groups``.
+
+    A window would sort each whole group in one task. Here rows are first
+    counted per (group, score), map-side, so tied rows collapse. Each group's
+    distinct scores are cut into about ``blocks`` value ranges at approximate
+    quantiles. A score's rank is 1 plus the rows in higher ranges (a window
+    over at most ``blocks + 1`` rows per group) plus the rows with a greater
+    score in its own range (a window over one range). The cut points only
+    decide how the work is split; the ranks are exact. NULL group keys form a
+    group of their own, as in a window.
+    """
+    group_cols = [F.col(quote(g)) for g in groups]
+    values = df.groupBy(*group_cols, F.col(quote(score)).alias("__s")).agg(
+        F.count(F.lit(1)).alias("__n"))
+    fractions = [i / blocks for i in range(1, blocks)]
+    cuts = values.groupBy(*group_cols).agg(
+        F.percentile_approx("__s", fractions, accuracy).alias("__cuts"))
+    size = plan_size_bytes(cuts)
+    small = size is not None and size <= limit_bytes
+    # Higher scores fall in lower-numbered ranges; NULL scores come after all ranges.
+    block = F.when(F.col("__s").isNull(), F.lit(blocks)).otherwise(
+        F.size(F.filter(F.coalesce(F.col("__cuts"), F.array()), lambda c: c > F.col("__s"))))
+    valued = (_join_null_safe(values, cuts, groups, "left", small)
+              .withColumn("__block", block).drop("__cuts"))
+    per_block = valued.groupBy(*group_cols, "__block").agg(F.sum("__n").alias("__bn"))
+    before = Window.partitionBy(*group_cols).orderBy("__block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_block.select(*group_cols, "__block",
+                               F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__above"))
+    inside = (Window.partitionBy(*group_cols, F.col("__block"))
+              .orderBy(F.col("__s").desc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranked = (_join_null_safe(
+        valued.withColumn("__greater", F.coalesce(F.sum("__n").over(inside), F.lit(0))),
+        offsets, [*groups, "__block"], "inner")
+        .select(*group_cols, F.col("__s").alias(score),
+                (F.col("__above") + F.col("__greater") + 1).cast("int").alias(rank)))
+    return _join_null_safe(df, ranked, [*groups, score], "left")

@@ -24,7 +24,7 @@ from tributary.functions.parse import WHOLE_NUMBER, iso_date, utc_instant
 from tributary.functions.tags import tag_array
 from tributary.lake import Lake
 from tributary.session import cut_lineage
-from tributary.operators.analytics import drop_copies, join_dimension, summarize, top_ranked
+from tributary.operators.analytics import drop_copies, join_dimension, rank_desc, summarize, top_ranked
 from tributary.operators.nested import flatten, unwrap
 from tributary.sinks.files import write_parquet, write_table
 from tributary.sources.catalog import ensure_database
@@ -320,8 +320,7 @@ def _daily_views(spark: SparkSession, folder: str) -> DataFrame:
 def video_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Daily view rank per region and its change since the previous calendar day."""
     daily = _daily_views(spark, folder)
-    ranked = daily.withColumn("rank", F.rank().over(
-        Window.partitionBy("region", "trending_date").orderBy(F.col("views").desc())).cast("int"))
+    ranked = rank_desc(daily, ["region", "trending_date"], "views")
     prev = ranked.select("region", "video_id",
                          F.date_add("trending_date", 1).alias("trending_date"),
                          F.col("rank").alias("prev_rank"))
