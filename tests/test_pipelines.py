@@ -5,9 +5,12 @@ import json
 import os
 
 import pandas as pd
+import pytest
 from tributary.lake import Lake
 from tributary.operators.nested import with_row_index
 from tributary.plans import fixtures, trending, trips
+from tributary.sinks.files import load_table
+from tributary.sources.catalog import ensure_database, ensure_table
 
 
 def test_trending_run_over_landed_files(spark, tmp_dir):
@@ -126,7 +129,24 @@ def test_state_history_merged_day_by_day_equals_one_pass(spark, data_dir, tmp_di
 
 
 def test_fare_aggregate_refuses_missing_arguments(spark):
-    import pytest
 
     with pytest.raises(SystemExit):
         trips.fare_aggregate_job(spark, ["in", "out", "run", "task"])
+
+
+def test_load_table_is_positional_and_checks_width(spark, tmp_dir):
+    ensure_database(spark, "load_check", os.path.join(tmp_dir, "db"))
+    ensure_table(spark, "load_check.totals", "a bigint, b double", os.path.join(tmp_dir, "totals"))
+    prefix = os.path.join(tmp_dir, "in")
+    # Source names differ from the table's; the load goes by position and casts.
+    spark.createDataFrame([(1, 2), (3, None)], "x int, y int").write.parquet(os.path.join(prefix, "part"))
+    load_table(spark, prefix, "load_check.totals")
+    load_table(spark, prefix, "load_check.totals")
+    assert spark.table("load_check.totals").count() == 4
+    load_table(spark, prefix, "load_check.totals", mode="overwrite")
+    rows = sorted(spark.table("load_check.totals").collect(), key=lambda r: r.a)
+    assert [(r.a, r.b) for r in rows] == [(1, 2.0), (3, None)]
+    wide = os.path.join(tmp_dir, "wide")
+    spark.createDataFrame([(1, 2, 3)], "x int, y int, z int").write.parquet(wide)
+    with pytest.raises(ValueError):
+        load_table(spark, wide, "load_check.totals")

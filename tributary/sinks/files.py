@@ -90,19 +90,35 @@ def load_table(
     prefix: str,
     name: str,
     mode: str = "append",
+    jdbc_url: str | None = None,
+    properties: dict[str, str] | None = None,
 ) -> None:
     """Bulk-load every Parquet file below ``prefix`` into existing table ``name`` by position.
 
     The load is positional, as a warehouse copy is, so the column count must
     match and each column must cast safely to the table's type. ``mode='overwrite'``
     replaces the table's rows, which makes a rerun leave it unchanged.
+
+    Without ``jdbc_url`` the table is a catalog table. With it, ``name`` is a
+    table in that database (``properties`` carry user, password, driver); its
+    column types are read from the database and the rows are written by every
+    task in parallel. An overwrite truncates the table rather than dropping it,
+    so the table created by the warehouse DDL keeps its definition.
     """
     src = spark.read.option("recursiveFileLookup", True).parquet(prefix)
-    target = spark.table(name)
+    props = dict(properties or {})
+    if jdbc_url is None:
+        target = spark.table(name)
+    else:
+        target = spark.read.jdbc(jdbc_url, name, properties=props)
     if len(src.columns) != len(target.columns):
         raise ValueError(f"{prefix} has {len(src.columns)} columns, {name} has {len(target.columns)}")
     cast = src.select(*[
         F.col(quote(s)).cast(t.dataType).alias(t.name)
         for s, t in zip(src.columns, target.schema.fields)
     ])
-    cast.write.insertInto(name, overwrite=(mode == "overwrite"))
+    if jdbc_url is None:
+        cast.write.insertInto(name, overwrite=(mode == "overwrite"))
+    else:
+        (cast.write.mode(mode).option("truncate", mode == "overwrite")
+         .jdbc(jdbc_url, name, properties=props))
