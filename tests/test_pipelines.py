@@ -95,6 +95,7 @@ def test_daily_totals_merge_is_idempotent_and_takes_late_files(spark, data_dir,
     folder = os.path.join(data_dir, "sf0.001")
     raw = trips.green_rows(trips.raw_trips(spark, folder))
     files = sorted(r.source_file for r in raw.select("source_file").distinct().collect())
+    raw = trip_quality.file_daily_totals(raw)
     state = f"{tmp_dir}/daily"
     v = trip_quality.merge_daily_totals(spark, state, raw, files[1:], -1)
     again = trip_quality.merge_daily_totals(spark, state, raw, files[1:2], v)
