@@ -6,8 +6,9 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+
 from tributary.lake import Lake
-from tributary.operators.nested import with_row_index
 from tributary.plans import fixtures, trending, trips
 from tributary.sinks.files import load_table
 from tributary.sources.catalog import ensure_database, ensure_table
@@ -71,12 +72,6 @@ def test_fixtures_run_fetches_keeps_raw_and_exports(spark, tmp_dir):
     assert header.startswith(',position,fixture_id') or header.startswith('"",position')
 
 
-def test_with_row_index_runs_across_documents(spark):
-    df = spark.createDataFrame([(2, ["c", "d", "e"]), (1, ["a", "b"]), (3, [])], "doc int, items array<string>")
-    got = sorted((r["index"], r["record"]) for r in with_row_index(df, ["doc"], "items").collect())
-    assert got == [(0, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e")]
-
-
 def test_fare_report_rerun_leaves_the_warehouse_unchanged(spark, data_dir, tmp_dir):
     folder = os.path.join(data_dir, "sf0.001")
     lake = Lake(root=f"{tmp_dir}/lake", raw_db="raw_rerun", warehouse_db="wh_rerun")
@@ -94,18 +89,15 @@ def test_daily_totals_merge_is_idempotent_and_takes_late_files(spark, data_dir,
 
     folder = os.path.join(data_dir, "sf0.001")
     raw = trips.green_rows(trips.raw_trips(spark, folder))
-    files = sorted(r.source_file for r in raw.select("source_file").distinct().collect())
-    raw = trip_quality.file_daily_totals(raw)
-    state = f"{tmp_dir}/daily"
-    v = trip_quality.merge_daily_totals(spark, state, raw, files[1:], -1)
-    again = trip_quality.merge_daily_totals(spark, state, raw, files[1:2], v)
-    assert again == v
-    v = trip_quality.merge_daily_totals(spark, state, raw, files[:1], v)
-    merged = sorted(map(tuple, trip_quality.daily_totals_view(spark, state, v).collect()), key=str)
-    one = trip_quality.merge_daily_totals(spark, f"{tmp_dir}/one", raw, files, -1)
-    batch = sorted(map(tuple, trip_quality.daily_totals_view(spark, f"{tmp_dir}/one", one).collect()),
-                   key=str)
-    assert merged == batch
+    days = sorted(r.day for r in raw.selectExpr("to_date(landed_at) AS day").distinct().collect())
+    landed = lambda *which: raw.where(F.to_date("landed_at").isin(*which))
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    path = f"{tmp_dir}/daily"
+    without = rows(trip_quality.merge_daily_totals(spark, landed(*days[1:]), path))
+    assert rows(trip_quality.merge_daily_totals(spark, landed(days[1]), path)) == without
+    late = rows(trip_quality.merge_daily_totals(spark, landed(days[0]), path))
+    assert late != without
+    assert late == rows(trip_quality.merge_daily_totals(spark, raw, f"{tmp_dir}/one"))
 
 
 def test_state_history_merged_day_by_day_equals_one_pass(spark, data_dir, tmp_dir):

@@ -28,8 +28,8 @@ def _col(c: Column | str) -> Column:
 
 
 def trimmed(c: Column | str) -> Column:
-    """Text without surrounding spaces."""
-    return F.trim(_col(c))
+    """Text without surrounding white space."""
+    return F.btrim(_col(c), F.lit(" \t\n\r\x0b\x0c"))
 
 
 def text_to_long(c: Column | str) -> Column:

@@ -21,13 +21,22 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def exact_sum(c: Column | str, scale: int = 6) -> Column:
-    """Sum a double column exactly: each value as decimal(38-10, scale), summed, back to double.
+    """Sum a double column exactly: each value as decimal(28, scale), summed, back to double.
 
     A double sum depends on the order rows arrive in; a decimal sum does not.
-    NULLs are ignored and an all-NULL group gives NULL.
+    What the decimal can't hold of a value (beyond its range, or finer than its
+    scale) is summed as double and added, so no amount is lost. NULLs are
+    ignored and an all-NULL group gives NULL.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.try_cast(f"decimal(28,{scale})")).cast("double")
+    exact, rest = exact_parts(col, scale)
+    return F.when(F.count(col) > 0, F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest))
+
+
+def exact_parts(col: Column, scale: int = 6) -> tuple[Column, Column]:
+    """A double as a decimal, and what the decimal lacks of it as a double (mostly 0)."""
+    exact = col.try_cast(f"decimal(28,{scale})")
+    return exact, col - F.coalesce(exact.cast("double"), F.lit(0.0))
 
 
 _FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
@@ -109,12 +118,6 @@ def summarize(
     )
 
 
-def sort_rows(df: DataFrame, by: Sequence[str], tiebreak: Sequence[str] = ()) -> DataFrame:
-    """Global ascending sort, NULLs last (a range exchange, not a single task)."""
-    return df.orderBy(*[F.col(quote(c)).asc_nulls_last() for c in by],
-                      *[F.col(quote(c)).asc_nulls_last() for c in tiebreak])
-
-
 def top_ranked(
     df: DataFrame,
     groups: Sequence[str],

@@ -208,16 +208,16 @@ def drop_null_fields(df: DataFrame, how: str = "all", keep: Iterable[str] = ())
 
 
 def _drop_all_null(df: DataFrame, paths: list[tuple[str, ...]], keep: set[str]) -> DataFrame:
-    """``drop_null_fields(how='all')`` with one ``limit(1)`` probe per leaf.
+    """``drop_null_fields(how='all')`` with one ``isEmpty`` probe per leaf.
 
     A leaf stays as soon as one non-null value is found, so a probe usually
     ends in the first split it reads; only a leaf that is null everywhere is
     read in full, and then only that leaf.
     """
-    if df.limit(1).count() == 0:
+    if df.isEmpty():
         return df
     doomed = {p for p in paths if p[0] not in keep
-              and df.where(_path_col(p).isNotNull()).limit(1).count() == 0}
+              and df.select(_path_col(p).alias("leaf")).where("leaf IS NOT NULL").isEmpty()}
     return _without(df, paths, doomed)
 
 
@@ -244,8 +244,3 @@ def _without(df: DataFrame, paths: list[tuple[str, ...]],
 def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows whose chosen columns (all columns by default) are all NULL."""
     return df.na.drop(how="all", subset=list(subset) if subset else None)
-
-
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Keep the rows matching ``predicate``; Catalyst pushes it to the scan where it can."""
-    return df.where(predicate)

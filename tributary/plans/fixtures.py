@@ -486,6 +486,6 @@ def run(spark: SparkSession, requests: DataFrame, url: str, lake: Lake,
     fetched = fetch_json(requests, url, ["league", "season"], headers=headers,
                          transport=transport)
     raw_path = lake.path("raw", "fixture_responses")
-    numbered = fetched.withColumn("request_id", F.monotonically_increasing_id())
+    numbered = fetched.withColumn("request_id", F.xxhash64(F.expr("uuid()")))  # unique across runs
     write_parquet(numbered, raw_path, mode="append")
     return export_fixtures(spark, read_parquet(spark, raw_path), lake)

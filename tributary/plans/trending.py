@@ -297,12 +297,15 @@ def video_tag_pairs(spark: SparkSession, folder: str, k: int = 20, seed_tags: in
         return (a.join(b, ["region", "video_id"]).where(F.col("tag_a") < F.col("tag_b"))
                 .groupBy("region", "tag_a", "tag_b").agg(F.count(F.lit(1)).alias("videos")))
 
-    seeds = top_ranked(tag_counts, ["region"], "tag_videos", seed_tags, item=["tag"])
-    # Seeds are about seed_tags per region (plus ties) and the floor one row per
-    # region: both bounded by the number of regions, so both are broadcast.
+    # Any seeds give a valid floor, so ties at the cut are broken by name. Seeds are
+    # seed_tags per region and the floor one row per region: both bounded by the
+    # number of regions, so both are broadcast.
+    by_count = Window.partitionBy("region").orderBy(F.desc("tag_videos"), "tag")
+    seeds = (tag_counts.withColumn("nth", F.row_number().over(by_count)).where(F.col("nth") <= seed_tags))
     seed_pairs = pair_counts(vt.join(F.broadcast(seeds.select("region", "tag")), ["region", "tag"]))
     floor = (top_ranked(seed_pairs, ["region"], "videos", k, item=["tag_a", "tag_b"])
-             .groupBy("region").agg(F.min("videos").alias("floor")))
+             .groupBy("region")  # with fewer than k seed pairs, any pair may be in the top k
+             .agg(F.when(F.count(F.lit(1)) >= k, F.min("videos")).otherwise(1).alias("floor")))
     eligible = (tag_counts.join(F.broadcast(floor), "region", "left")
                 .where(F.col("tag_videos") >= F.coalesce(F.col("floor"), F.lit(1)))
                 .select("region", "tag"))
@@ -617,8 +620,9 @@ def land_regional_files(spark: SparkSession, src: str, dst: str) -> DataFrame:
     named = raw.select("*", F.col("_metadata.file_name").alias("file_name"),
                        F.lower(F.regexp_extract(F.col("_metadata.file_name"), REGIONAL_FILE, 1))
                        .alias("region"))
-    (named.repartition("region").write.mode("overwrite")
+    (named.hint("rebalance", "region").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .partitionBy("region").csv(dst))
     landed = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -181,7 +181,7 @@ def fare_report(spark: SparkSession, raw_path: str, lake: Lake) -> DataFrame | N
     warehouse table as it was.
     """
     raw = read_parquet(spark, raw_path)
-    if green_rows(raw).select("source_file").limit(1).count() == 0:
+    if green_rows(raw).select("source_file").isEmpty():
         log.info("no green trip file has landed; nothing to do")
         return None
     ensure_database(spark, lake.raw_db, lake.path("_catalog", lake.raw_db))
@@ -399,7 +399,7 @@ def trip_file_audit(spark: SparkSession, folder: str) -> DataFrame:
                      F.count_if(F.date_format("pickup", "yyyy-MM") != file_month)
                      .alias("out_of_month"))
                 .withColumn("file_month", file_month))
-    next_month = F.add_months(F.to_date(F.concat(F.col("file_month"), F.lit("-01"))), 1)
+    next_month = F.add_months(F.try_to_date(F.concat(F.col("file_month"), F.lit("-01")), "yyyy-MM-dd"), 1)
     month_end = F.try_make_timestamp(F.year(next_month), F.month(next_month), F.lit(1),
                                      F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     late = F.floor((F.unix_micros("landed_at") - F.unix_micros(month_end)) / F.lit(86_400_000_000))

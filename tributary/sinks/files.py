@@ -18,10 +18,10 @@ def write_parquet(
 ) -> None:
     """Write Parquet. With ``partition_by`` an overwrite replaces only the partitions written.
 
-    Partitioned writes first ``repartition`` by the partition columns so each
-    task writes few files per partition.
+    Partitioned writes first ``rebalance`` by the partition columns, so a task
+    writes few files per partition and a large partition is split over tasks.
     """
-    writer_df = df.repartition(*[F.col(quote(c)) for c in partition_by]) if partition_by else df
+    writer_df = df.hint("rebalance", *[quote(c) for c in partition_by]) if partition_by else df
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -106,18 +104,3 @@ def files_exist(spark: SparkSession, glob: str) -> bool:
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = fs.globStatus(hadoop_path)
     return found is not None and len(found) > 0
-
-
-def file_name_key(name_regex: str, column: str = "region") -> Column:
-    """A partition value taken from the file name: group 1 of ``name_regex``, lower-cased."""
-    return F.lower(F.regexp_extract(F.col("_metadata.file_name"), name_regex, 1)).alias(column)
-
-
-def try_read(reader_fn, *args, **kwargs) -> DataFrame | None:
-    """Call a reader, returning None when its path matches nothing yet."""
-    try:
-        return reader_fn(*args, **kwargs)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
