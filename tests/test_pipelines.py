@@ -143,3 +143,20 @@ def test_load_table_is_positional_and_checks_width(spark, tmp_dir):
     spark.createDataFrame([(1, 2, 3)], "x int, y int, z int").write.parquet(wide)
     with pytest.raises(ValueError):
         load_table(spark, wide, "load_check.totals")
+
+
+def test_fixture_merge_can_be_repeated_after_a_stop(spark, data_dir, tmp_dir, monkeypatch):
+    resp = fixtures.responses(spark, os.path.join(data_dir, "sf0.001"))
+    middle = resp.selectExpr("percentile_approx(requested_at, 0.5)").first()[0]
+    early, late = resp.where(F.col("requested_at") <= middle), resp.where(F.col("requested_at") > middle)
+    lake = Lake(root=f"{tmp_dir}/lake", raw_db="raw_repeat")
+    fixtures.ensure_database(spark, lake.raw_db, lake.path("_catalog", lake.raw_db))
+    merge = lambda part: fixtures.upsert_fixtures(spark, part, lake, lake.path("fixtures"), "raw_repeat.snapshots")
+    merge(early)
+    with monkeypatch.context() as broken:
+        broken.setattr(fixtures, "append_snapshots", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            merge(late)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert rows(fixtures.latest_view(merge(late))) == rows(fixtures.latest_fixtures(resp))
+    assert spark.table("raw_repeat.snapshots").count() == fixtures.snapshot_rows(resp).count()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.operators.cleanse import quote
+from tributary.session import cut_lineage
 
 # Default byte bound for broadcasting a dimension table.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -118,6 +119,21 @@ def summarize(
     )
 
 
+def with_position(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` with its 1-based ``position`` when all rows are sorted together by ``order``.
+
+    Rows are dealt out by range and numbered inside each range; the rows of the
+    ranges before it, one number per range, give each range its start.
+    """
+    ranged = cut_lineage(df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+              .select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start")))
+    nth = F.row_number().over(Window.partitionBy("__range").orderBy(*order))
+    return (ranged.withColumn("__nth", nth).join(F.broadcast(starts), "__range")
+            .select((F.col("__start") + F.col("__nth")).alias("position"), *[F.col(quote(c)) for c in df.columns]))
+
+
 def top_ranked(
     df: DataFrame,
     groups: Sequence[str],

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from tributary.functions.parse import text_to_long
 from tributary.lake import Lake
+from tributary.operators.analytics import with_position
 from tributary.operators.cleanse import rename_columns, resolve_choice
 from tributary.operators.nested import flatten, unwrap
 from tributary.sinks.files import write_csv, write_parquet
 from tributary.sources.api import fetch_json
 from tributary.sources.catalog import ensure_database
+from tributary.session import cut_lineage
 from tributary.sources.files import read_parquet, read_table_file
 
 # One fixture record, fields in the order the API sends them.
@@ -179,19 +181,21 @@ def upsert_fixtures(spark: SparkSession, resp: DataFrame, lake: Lake, table_dir:
                     snapshot_table: str) -> DataFrame:
     """Merge responses not merged before into the fixtures state; return the parts.
 
-    Responses already in the snapshot table are skipped, so rerunning a day
-    changes nothing. The merged state is written to a new version folder before
-    it replaces the old one, so a failed run leaves the previous state intact.
+    The ids of merged responses are kept beside each version of the state, and
+    the state, written last, makes both count. So a run that stops anywhere can
+    be repeated, and a repeated day changes nothing.
     """
-    seen = (spark.table(snapshot_table).select("request_id").distinct()
-            if spark.catalog.tableExists(snapshot_table) else None)
-    fresh = resp if seen is None else resp.join(seen, "request_id", "left_anti")
     versions = _versions(spark, table_dir)
-    current = read_parquet(spark, f"{table_dir}/v={versions[-1]}") if versions else None
-    merged = merge_latest(current, latest_parts(fresh))
-    nxt = (versions[-1] + 1) if versions else 0
-    write_parquet(merged, f"{table_dir}/v={nxt}")
-    append_snapshots(spark, fresh, snapshot_table, lake.path("raw", "fixture_snapshots"))
+    fresh, current, nxt = resp, None, 0
+    ids = resp.select("request_id")
+    if versions:
+        nxt = versions[-1] + 1
+        current = read_parquet(spark, f"{table_dir}/v={versions[-1]}")
+        seen = read_parquet(spark, f"{table_dir}/requests/v={versions[-1]}")
+        fresh, ids = resp.join(seen, "request_id", "left_anti"), seen.union(ids).distinct()
+    write_parquet(ids, f"{table_dir}/requests/v={nxt}")
+    write_parquet(merge_latest(current, latest_parts(fresh)), f"{table_dir}/v={nxt}")
+    append_snapshots(spark, resp, snapshot_table, lake.path("raw", "fixture_snapshots"))
     return read_parquet(spark, f"{table_dir}/v={nxt}")
 
 
@@ -219,6 +223,16 @@ def fixtures_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return latest_view(parts)
 
 
+def fixture_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """All known fixtures in order of kickoff date, also published as CSV files in that order."""
+    lake = Lake.for_run(spark, "fixture-calendar")
+    latest = latest_fixtures(responses(spark, folder)).select(
+        "fixture_id", "fixture_date", "league_id", "league_season", "home_team", "away_team", "status_code")
+    calendar = cut_lineage(with_position(latest, F.col("fixture_date").asc_nulls_last(), F.col("fixture_id").asc()))
+    write_csv(calendar, lake.path("results", "calendar"), order_by=["position"])
+    return calendar
+
+
 # ---------------------------------------------------------------- reports on latest state
 
 def fixture_league_season_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -359,6 +359,29 @@ def video_category_daily_share(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("videos") / F.col("day_videos")).alias("share")))
 
 
+def video_category_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly change in each category's share of a region's distinct trending videos.
+
+    A week's counts also go to the week after it, as that week's previous ones,
+    so the change needs no self-join.
+    """
+    seen = (video_rows(spark, folder).select("region", F.trunc(iso_date("trending_date"), "week").alias("week_start"), "category_id", "video_id")
+            .where("week_start IS NOT NULL").distinct())
+
+    def with_previous(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
+        both = counts.select(*keys, "week_start", F.col("n").alias(name), F.lit(0).cast("bigint").alias(f"prev_{name}")).union(
+            counts.select(*keys, F.date_add("week_start", 7), F.lit(0).cast("bigint"), "n"))
+        return both.groupBy(*keys, "week_start").agg(F.sum(name).alias(name), F.sum(f"prev_{name}").alias(f"prev_{name}"))
+
+    count = F.count(F.lit(1)).alias("n")
+    categories = with_previous(seen.groupBy("region", "week_start", "category_id").agg(count), ["region", "category_id"], "videos")
+    regions = with_previous(seen.select("region", "week_start", "video_id").distinct().groupBy("region", "week_start").agg(count), ["region"], "total")
+    share, previous = F.col("videos") / F.col("total"), F.expr("try_divide(prev_videos, prev_total)")
+    return (categories.join(regions.where("total > 0"), ["region", "week_start"])
+            .select("region", "week_start", "category_id", "videos", share.alias("share"), previous.alias("prev_share"),
+                    (share - previous).alias("share_change")))
+
+
 def video_cross_region(spark: SparkSession, folder: str) -> DataFrame:
     """Videos trending in two or more regions, with their first trending date and region."""
     per_region = (video_rows(spark, folder)

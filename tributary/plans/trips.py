@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.parse import text_to_double, text_to_long, trimmed, wallclock_timestamp
 from tributary.lake import Lake
-from tributary.operators.analytics import drop_copies, exact_sum, top_ranked
+from tributary.operators.analytics import drop_copies, exact_parts, exact_sum, top_ranked
 from tributary.operators.cleanse import apply_mapping, drop_null_fields, drop_null_rows, resolve_choice
 from tributary.sinks.files import load_table, write_parquet, write_table
 from tributary.sources.catalog import (
@@ -215,6 +215,21 @@ def trip_daily_fare_totals(spark: SparkSession, folder: str) -> DataFrame:
                  exact_sum("total").alias("amount_total")))
 
 
+def trip_month_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pickup month's trips and fares as known after each day on which files landed."""
+    landed = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))  # the UTC date
+    lines = distinct_lines(raw_trips(spark, folder), month=F.date_format(pickup(), "yyyy-MM"), landed_date=landed,
+                           fare=num("fare_amount"))
+    exact, rest = exact_parts(F.col("fare"))
+    days = lines.groupBy("month", "landed_date").agg(F.count(F.lit(1)).alias("new_trips"), F.sum(exact).alias("exact"), F.sum(rest).alias("rest"))
+    to_date = Window.partitionBy("month").orderBy("landed_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = lambda exact, rest: F.coalesce(exact.cast("double"), F.lit(0.0)) + rest
+    return days.select(
+        "month", "landed_date", "new_trips", total(F.col("exact"), F.col("rest")).alias("new_fares"),
+        F.sum("new_trips").over(to_date).alias("trips_to_date"),
+        total(F.sum("exact").over(to_date), F.sum("rest").over(to_date)).alias("fares_to_date"))
+
+
 def trip_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and mean distance by weekday (1 = Monday) and hour of the written pickup."""
     t = distinct_lines(raw_trips(spark, folder), t=pickup(), d=num("trip_distance"))
