@@ -160,3 +160,22 @@ def test_fixture_merge_can_be_repeated_after_a_stop(spark, data_dir, tmp_dir, mo
     rows = lambda df: sorted(map(tuple, df.collect()), key=str)
     assert rows(fixtures.latest_view(merge(late))) == rows(fixtures.latest_fixtures(resp))
     assert spark.table("raw_repeat.snapshots").count() == fixtures.snapshot_rows(resp).count()
+
+
+def test_zone_counts_are_those_of_the_jobs(spark, data_dir):
+    from tributary.plans import lake_sql
+
+    folder = os.path.join(data_dir, "sf0.001")
+    got = {(r["dataset"], r["zone"]): r["row_count"] for r in lake_sql.lake_zone_counts(spark, folder).collect()}
+    assert len(got) == 10
+    assert got["trips", "raw"] == got["trips", "transformed"] == trips.green_rows(trips.raw_trips(spark, folder)).count()
+    assert got["fixtures", "raw"] == fixtures.responses(spark, folder).count()
+    assert got["fixtures", "results"] == fixtures.fixtures_export(spark, folder).count()
+    assert got["videos", "cleansed"] >= got["videos", "analytics"] > 0 and got["categories", "cleansed"] > 0
+
+
+def test_whole_fares_are_doubles_too(spark, tmp_dir):
+    row = {c: None for c in trips.TRIP_FIELDS} | {"source_file": f"{trips.GREEN_PREFIX}x.csv", "line_number": 1, "fare_amount": "7"}
+    schema = ", ".join(f"{c} {'bigint' if c == 'line_number' else 'string'}" for c in row)
+    spark.createDataFrame([tuple(row.values())], schema).write.parquet(f"{tmp_dir}/green_trips.parquet")
+    assert dict(trips.trip_mixed_type_resolve(spark, tmp_dir).dtypes)["fare_amount"] == "double"

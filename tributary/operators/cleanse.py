@@ -102,14 +102,15 @@ def _variant_value(v: Column, kind: str) -> Column:
     return F.try_variant_get(v, "$", _SPARK_TYPE[kind])
 
 
-def resolve_choice(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+def resolve_choice(df: DataFrame, columns: Iterable[str] | None = None, widen: bool = False) -> DataFrame:
     """Turn columns holding several value types into a struct with one field per type.
 
     Text columns are classed by pattern after trimming (whole and decimal numbers
     together widen to double); ``variant`` columns by their JSON type. The struct
     holds the observed subset of boolean, long, double and string in that order,
     with exactly one field set per non-null value; NULL stays NULL. A column with
-    a single observed type becomes that plain type. One aggregate profiles all
+    a single observed type becomes that plain type. With ``widen`` whole numbers in
+    text are doubles even where no decimal one is seen. One aggregate profiles all
     candidate columns at once.
     """
     types = dict(df.dtypes)
@@ -140,8 +141,8 @@ def resolve_choice(df: DataFrame, columns: Iterable[str] | None = None) -> DataF
         col = F.col(quote(c))
         if types[c] == "string":
             t = trimmed(col)
-            if "long" in seen and "double" in seen:
-                seen.remove("long")
+            if "long" in seen and (widen or "double" in seen):
+                seen = [k for k in TYPE_ORDER if k in {*seen, "double"} - {"long"}]
             kind = F.when(col.isNotNull(), _text_kind(t))
             if "double" in seen:
                 kind = F.when(kind == "long", F.lit("double")).otherwise(kind)

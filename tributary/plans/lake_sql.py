@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.lake import Lake
-from tributary.plans import trending, trips
+from tributary.plans import fixtures, trending, trips
 from tributary.sources.catalog import ensure_database, query, register_table
 from tributary.sources.files import read_table_file
 
@@ -39,7 +39,14 @@ def register_lake(spark: SparkSession, folder: str, lake: Lake) -> None:
     for name in RAW_TABLES:
         register_table(spark, f"{folder.rstrip('/')}/{name}.parquet", "parquet", lake.raw_db, name)
     trips.fare_report(spark, f"{folder.rstrip('/')}/green_trips.parquet", lake)
-    cats = trending.cleanse_categories(read_table_file(spark, folder, "category_documents"))
+    ensure_database(spark, lake.cleansed_db, lake.path("_catalog", lake.cleansed_db))
+    register_table(spark, lake.path("data", "transformed", "green"), "parquet", lake.cleansed_db, "trips")
+    cats = trending.publish(spark, trending.cleanse_categories(read_table_file(spark, folder, "category_documents")),
+                            lake, lake.cleansed_db, "categories", lake.path("cleansed", "categories"))
+    resp = fixtures.responses(spark, folder)
+    trending.publish(spark, fixtures.latest_fixtures(resp), lake, lake.cleansed_db, "fixtures", lake.path("cleansed", "fixtures"))
+    trending.publish(spark, fixtures.export_fixtures(spark, resp, lake), lake, lake.analytics_db, "latest_fixture_responses",
+                     lake.path("analytics", "latest_fixture_responses"))
     videos = trending.publish_videos(
         spark, trending.cleanse_videos(read_table_file(spark, folder, "video_stats")), lake)
     trending.trending_analytics_table(spark, videos, cats, lake)
@@ -52,3 +59,25 @@ def lake_ad_hoc_sql(spark: SparkSession, folder: str) -> DataFrame:
     sql = REGION_OVERVIEW_SQL.format(raw=lake.raw_db, analytics=lake.analytics_db,
                                      warehouse=lake.warehouse_db)
     return query(spark, sql, {"card": 1})
+
+
+def lake_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every table registered for the lake, zone by zone, to see what each stage kept."""
+    lake = Lake.for_run(spark, "lake-zone-counts")
+    register_lake(spark, folder, lake)
+    raw, cleansed, analytics = lake.raw_db, lake.cleansed_db, lake.analytics_db
+    tables = {
+        ("trips", "raw"): f"{raw}.green WHERE startswith(source_file, '{trips.GREEN_PREFIX}')",
+        ("trips", "transformed"): f"{cleansed}.trips",
+        ("trips", "aggregated"): f"{lake.warehouse_db}.green",
+        ("categories", "raw"): f"{raw}.category_documents",
+        ("categories", "cleansed"): f"{cleansed}.categories",
+        ("videos", "raw"): f"{raw}.video_stats",
+        ("videos", "cleansed"): f"{cleansed}.videos",
+        ("videos", "analytics"): f"{analytics}.trending",
+        ("fixtures", "raw"): f"{raw}.api_responses",
+        ("fixtures", "results"): f"{analytics}.latest_fixture_responses",
+    }
+    return query(spark, " UNION ALL ".join(
+        f"SELECT '{dataset}' AS dataset, '{zone}' AS zone, count(*) AS row_count FROM {table}"
+        for (dataset, zone), table in tables.items()))

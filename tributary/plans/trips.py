@@ -452,7 +452,7 @@ def trip_null_row_drop(spark: SparkSession, folder: str) -> DataFrame:
 def trip_mixed_type_resolve(spark: SparkSession, folder: str) -> DataFrame:
     """Raw fare text as a struct with one field per value type seen (double, string)."""
     rows = green_rows(raw_trips(spark, folder)).select(*LINE_KEY, "fare_amount")
-    return resolve_choice(rows, ["fare_amount"])
+    return resolve_choice(rows, ["fare_amount"], widen=True)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
