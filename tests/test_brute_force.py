@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tributary.lake import Lake
 from tributary.plans import trending, trips
 from tributary.sources.api import fetch_json
 
@@ -162,15 +163,13 @@ def test_latest_stats_merged_file_by_file_equals_one_batch(spark, data_dir):
     assert merged == batch
 
 
-def test_category_history_merged_delivery_by_delivery(spark, data_dir):
+def test_category_history_merged_delivery_by_delivery(spark, data_dir, tmp_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{folder}/category_documents.parquet")
     order = [r.landed_at for r in docs.select("landed_at").orderBy("landed_at").collect()]
-    history = None
-    for landed in [*order, order[-1]]:
-        received = docs.where(F.col("landed_at") <= F.lit(landed))
-        new = docs.where(F.col("landed_at") == F.lit(landed))
-        merged = trending.merge_category_history(history, received, new)
-        history = spark.createDataFrame(merged.collect(), merged.schema)
+    order = [order[:-4], *([t] for t in order[-4:])]
+    lake = Lake(root=tmp_dir)
+    for landed in [*order, order[-1], order[1]]:
+        history = trending.update_category_history(spark, docs.where(F.col("landed_at").isin(landed)), lake)
     whole = sorted(map(tuple, trending.category_history(docs).collect()), key=nulls_first)
     assert sorted(map(tuple, history.collect()), key=nulls_first) == whole

@@ -109,13 +109,13 @@ def test_state_history_merged_day_by_day_equals_one_pass(spark, data_dir, tmp_di
     resp = fixtures.responses(spark, folder)
     days = sorted(r.d for r in resp.select(F.to_date("requested_at").alias("d")).distinct().collect())
     ensure_database(spark, "history_days")
-    table, path = "history_days.snapshots", f"{tmp_dir}/snapshots"
-    history = None
-    for day in [*days, days[-1]]:
-        todays = resp.where(F.to_date("requested_at") == F.lit(day))
-        snapshots = fixtures.append_snapshots(spark, todays, table, path)
-        merged = fixtures.merge_state_history(history, snapshots, todays)
-        history = spark.createDataFrame(merged.collect(), merged.schema)
+    table, lake = "history_days.snapshots", Lake(root=tmp_dir)
+    days = [days[:-6], *([d] for d in days[-6:])]
+    for i, day in enumerate([*days, days[-1]]):
+        todays = resp.where(F.to_date("requested_at").isin(day))
+        if i == 3:  # a run that stopped before the history was written
+            fixtures.append_snapshots(spark, todays, table, lake.path("raw", "fixture_snapshots"))
+        history = fixtures.update_state_history(spark, todays, lake, table)
     whole = sorted(map(tuple, fixtures.state_history(resp).collect()), key=str)
     assert sorted(map(tuple, history.collect()), key=str) == whole
     assert spark.table(table).count() == fixtures.snapshot_rows(resp).count()

@@ -1,0 +1,40 @@
+"""Stored tables that batches merge into part by part."""
+
+import os
+
+from pyspark.sql import functions as F
+
+from tributary.sinks.state import merge_state, next_version, part_of, read_state
+
+SCHEMA = "k long, n long"
+
+
+def add_up(current, batch):
+    return current.unionByName(batch).groupBy("k").agg(F.sum("n").alias("n"))
+
+
+def folders(path):
+    return {os.path.join(root, d) for root, dirs, _ in os.walk(path) for d in dirs if d.startswith("part=")}
+
+
+def merge(spark, path, rows, version=None):
+    version = next_version(spark, path) if version is None else version
+    merge_state(spark.createDataFrame(rows, SCHEMA), path, part_of("k"), version, add_up)
+    table = read_state(spark, path, spark.createDataFrame([], SCHEMA).schema)
+    return {r.k: r.n for r in table.collect()}
+
+
+def test_merge_rewrites_only_touched_parts_and_can_be_repeated(spark, tmp_dir):
+    assert merge(spark, tmp_dir, []) == {}
+    assert merge(spark, tmp_dir, [(k, 1) for k in range(20)]) == {k: 1 for k in range(20)}
+    before = folders(tmp_dir)
+    assert merge(spark, tmp_dir, [(3, 5)]) == {k: 6 if k == 3 else 1 for k in range(20)}
+    assert len(folders(tmp_dir) - before) == 1
+    assert merge(spark, tmp_dir, [(3, 5)], version=2) == {k: 6 if k == 3 else 1 for k in range(20)}
+
+
+def test_part_whose_rows_all_go_is_empty(spark, tmp_dir):
+    merge(spark, tmp_dir, [(1, 1), (2, 1)])
+    gone = spark.createDataFrame([(1, 0)], SCHEMA)
+    merge_state(gone, tmp_dir, part_of("k"), next_version(spark, tmp_dir), lambda current, batch: current.join(batch, "k", "left_anti"))
+    assert [r.k for r in read_state(spark, tmp_dir, gone.schema).collect()] == [2]

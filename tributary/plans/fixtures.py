@@ -22,6 +22,7 @@ from tributary.operators.analytics import with_position
 from tributary.operators.cleanse import rename_columns, resolve_choice
 from tributary.operators.nested import flatten, unwrap
 from tributary.sinks.files import write_csv, write_parquet
+from tributary.sinks.state import merge_state, next_version, part_of, read_state, versions
 from tributary.sources.api import fetch_json
 from tributary.sources.catalog import ensure_database
 from tributary.session import cut_lineage
@@ -147,6 +148,11 @@ def latest_parts(resp: DataFrame) -> DataFrame:
                  F.count_distinct("request_id").alias("responses")))
 
 
+def fixture_block() -> Column:
+    """The part of a stored table that holds a fixture; neighbouring ids share one."""
+    return part_of(F.floor(F.col("fixture_id") / 512))
+
+
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch's per-fixture parts into the stored parts.
 
@@ -185,13 +191,13 @@ def upsert_fixtures(spark: SparkSession, resp: DataFrame, lake: Lake, table_dir:
     the state, written last, makes both count. So a run that stops anywhere can
     be repeated, and a repeated day changes nothing.
     """
-    versions = _versions(spark, table_dir)
+    known = versions(spark, table_dir)
     fresh, current, nxt = resp, None, 0
     ids = resp.select("request_id")
-    if versions:
-        nxt = versions[-1] + 1
-        current = read_parquet(spark, f"{table_dir}/v={versions[-1]}")
-        seen = read_parquet(spark, f"{table_dir}/requests/v={versions[-1]}")
+    if known:
+        nxt = known[-1] + 1
+        current = read_parquet(spark, f"{table_dir}/v={known[-1]}")
+        seen = read_parquet(spark, f"{table_dir}/requests/v={known[-1]}")
         fresh, ids = resp.join(seen, "request_id", "left_anti"), seen.union(ids).distinct()
     write_parquet(ids, f"{table_dir}/requests/v={nxt}")
     write_parquet(merge_latest(current, latest_parts(fresh)), f"{table_dir}/v={nxt}")
@@ -199,21 +205,6 @@ def upsert_fixtures(spark: SparkSession, resp: DataFrame, lake: Lake, table_dir:
     return read_parquet(spark, f"{table_dir}/v={nxt}")
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
-
-
 def fixtures_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Every fixture seen in successful responses, holding its latest reported state."""
     lake = Lake.for_run(spark, "fixtures-latest-upsert")
@@ -352,35 +343,32 @@ def state_history(resp: DataFrame) -> DataFrame:
     return history_from_snapshots(snapshot_rows(resp))
 
 
-def merge_state_history(history: DataFrame | None, snapshots: DataFrame,
-                        day: DataFrame) -> DataFrame:
-    """Merge a day's responses into the history.
+def update_state_history(spark: SparkSession, resp: DataFrame, lake: Lake, snapshot_table: str) -> DataFrame:
+    """Append responses to the snapshot table and bring the stored history up to date.
 
-    ``snapshots`` is the snapshot table after the day's records were appended
-    (appending skips responses already there). Only fixtures the day lists are
-    recomputed, from their snapshots; every other fixture keeps its rows. A
-    state change closes the current row and opens a new one; rerunning a day
-    already merged recomputes the same rows.
+    Only fixtures that the responses list are recomputed, from all of their
+    snapshots; a state change closes the current row and opens a new one.
+    Appending skips responses already there, so a repeated or interrupted run
+    ends in the same table.
     """
-    touched = (snapshot_rows(day).where(F.col("fixture_id").isNotNull())
-               .select("fixture_id").distinct())
-    redone = history_from_snapshots(snapshots.join(touched, "fixture_id", "left_semi"))
-    if history is None:
-        return redone
-    return history.join(touched, "fixture_id", "left_anti").unionByName(redone)
+    table = lake.path("cleansed", "fixture_history")
+    snapshots = append_snapshots(spark, resp, snapshot_table, lake.path("raw", "fixture_snapshots"))
+    listed = snapshot_rows(resp).where(F.col("fixture_id").isNotNull()).select("fixture_id").distinct()
+    schema = history_from_snapshots(snapshots).schema
+
+    def recompute(history: DataFrame, touched: DataFrame) -> DataFrame:
+        redone = history_from_snapshots(snapshots.join(touched, "fixture_id", "left_semi"))
+        return history.join(touched, "fixture_id", "left_anti").unionByName(redone)
+
+    merge_state(listed, table, fixture_block(), next_version(spark, table), recompute, schema)
+    return read_state(spark, table, schema)
 
 
 def fixture_state_history(spark: SparkSession, folder: str) -> DataFrame:
     """History of each fixture's status and score, one row per period of unchanged state."""
     lake = Lake.for_run(spark, "fixture-state-history")
     ensure_database(spark, lake.raw_db, lake.path("_catalog", lake.raw_db))
-    resp = responses(spark, folder)
-    snapshots = append_snapshots(spark, resp, f"{lake.raw_db}.fixture_snapshots",
-                                 lake.path("raw", "fixture_snapshots"))
-    history = merge_state_history(None, snapshots, resp)
-    path = lake.path("cleansed", "fixture_history")
-    write_parquet(history, path)
-    return read_parquet(spark, path)
+    return update_state_history(spark, responses(spark, folder), lake, f"{lake.raw_db}.fixture_snapshots")
 
 
 def fixture_result_latency(spark: SparkSession, folder: str) -> DataFrame:

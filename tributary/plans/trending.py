@@ -27,8 +27,11 @@ from tributary.session import cut_lineage
 from tributary.operators.analytics import drop_copies, join_dimension, rank_desc, summarize, top_ranked
 from tributary.operators.nested import flatten, unwrap
 from tributary.sinks.files import write_parquet, write_table
+from tributary.sinks.state import merge_state, next_version, part_of, read_state
 from tributary.sources.catalog import ensure_database
-from tributary.sources.files import read_json_documents, read_matching, read_partitioned, read_table_file
+from tributary.sources.files import (
+    files_exist, read_json_documents, read_matching, read_parquet, read_partitioned, read_table_file,
+)
 
 # The schema of one category document, in source order.
 CATEGORY_DOCUMENT_SCHEMA = (
@@ -196,13 +199,23 @@ def trending_dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard_summary(trending_analytics(spark, folder))
 
 
+def delivery_time() -> Column:
+    """When a landed file was delivered.
+
+    A folder ``delivery=<microseconds since 1970>`` on its path says so, and its
+    modification time where there is none.
+    """
+    stated = F.regexp_extract(F.col("_metadata.file_path"), r"/delivery=([0-9]+)/", 1).try_cast("bigint")
+    return F.coalesce(F.timestamp_micros(stated), F.col("_metadata.file_modification_time"))
+
+
 def read_category_files(spark: SparkSession, category_root: str) -> DataFrame:
     """Category documents landed as files, one multi-line JSON document each, read with a
-    fixed schema; a file's name and modification time stand for its delivery."""
+    fixed schema; a file's name and delivery time stand for its delivery."""
     return (read_json_documents(spark, category_root, CATEGORY_DOCUMENT_SCHEMA,
                                 recursiveFileLookup="true", pathGlobFilter="*_category_id.json")
             .select(F.col("_metadata.file_name").alias("file_name"),
-                    F.col("_metadata.file_modification_time").alias("landed_at"),
+                    delivery_time().alias("landed_at"),
                     F.to_json(F.struct("kind", "etag", "items")).alias("document")))
 
 
@@ -597,32 +610,36 @@ def category_history(docs: DataFrame) -> DataFrame:
                     "valid_to", F.col("valid_to").isNull().alias("is_current")))
 
 
-def merge_category_history(history: DataFrame | None, deliveries: DataFrame,
-                           new: DataFrame) -> DataFrame:
-    """Merge new deliveries into the category history.
+def update_category_history(spark: SparkSession, docs: DataFrame, lake: Lake) -> DataFrame:
+    """Add deliveries to the stored ones and bring the stored history up to date.
 
-    ``deliveries`` holds every delivery received so far (the new ones
-    included); only the regions the new deliveries belong to are rebuilt from
-    their deliveries, every other region keeps its rows. Replaying a delivery
-    rebuilds the same rows.
+    Deliveries already stored aren't added again, and a region's history is
+    rebuilt from its stored deliveries, so a repeated or interrupted run ends in
+    the same table. Regions without a new delivery keep their files.
     """
-    touched = new.select(region_of_category_file("file_name").alias("region")).distinct()
-    regional = deliveries.withColumn("__region", region_of_category_file("file_name"))
-    rebuilt = category_history(
-        regional.join(touched.withColumnRenamed("region", "__region"), "__region", "left_semi")
-        .drop("__region"))
-    if history is None:
-        return rebuilt
-    return history.join(touched, "region", "left_anti").unionByName(rebuilt)
+    received, table = lake.path("raw", "category_deliveries"), lake.path("cleansed", "category_history")
+    docs = docs.select("file_name", "landed_at", "document")
+    fresh = docs
+    if files_exist(spark, f"{received}/_SUCCESS"):
+        seen = read_parquet(spark, received).select("file_name", "landed_at")
+        fresh = docs.join(seen, ["file_name", "landed_at"], "left_anti")
+    write_parquet(fresh, received, mode="append")
+    regions = docs.select(region_of_category_file("file_name").alias("region")).distinct()
+    schema = category_history(docs).schema
+
+    def rebuild(history: DataFrame, touched: DataFrame) -> DataFrame:
+        deliveries = read_parquet(spark, received)
+        part = deliveries.join(touched, region_of_category_file("file_name") == touched["region"], "left_semi")
+        return history.join(touched, "region", "left_anti").unionByName(category_history(part))
+
+    merge_state(regions, table, part_of("region"), next_version(spark, table), rebuild, schema)
+    return read_state(spark, table, schema)
 
 
 def category_scd(spark: SparkSession, folder: str) -> DataFrame:
     """History of each region's categories across document deliveries."""
-    lake = Lake.for_run(spark, "category-scd")
-    docs = read_table_file(spark, folder, "category_documents")
-    history = merge_category_history(None, docs, docs)
-    return publish(spark, history, lake, lake.cleansed_db, "category_history",
-                   lake.path("cleansed", "category_history"))
+    return update_category_history(spark, read_table_file(spark, folder, "category_documents"),
+                                   Lake.for_run(spark, "category-scd"))
 
 
 # ---------------------------------------------------------------- landing

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.functions.parse import text_to_double, text_to_long, trimmed, wallclock_timestamp
 from tributary.lake import Lake
@@ -28,7 +29,7 @@ from tributary.sinks.files import load_table, write_parquet, write_table
 from tributary.sources.catalog import (
     crawl_schema, ensure_database, ensure_table, read_table, register_table, schema_from_crawl,
 )
-from tributary.sources.files import read_parquet, read_table_file
+from tributary.sources.files import files_exist, read_parquet, read_table_file
 
 log = logging.getLogger("tributary.trips")
 
@@ -58,6 +59,7 @@ TRIP_MAPPING: list[tuple[str, str, str, str]] = [
     ("trip_type", "long", "trip_type", "bigint"),
 ]
 TRIP_FIELDS = [m[0] for m in TRIP_MAPPING]
+TRIP_CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
 TRIP_TYPES = {m[2]: m[3] for m in TRIP_MAPPING}
 # The fare aggregate's columns; they survive the always-null column drop.
 AGGREGATE_KEYS = ["pulocationid", "trip_type", "payment_type"]
@@ -69,7 +71,12 @@ FARE_TOTALS_DDL = ("pulocationid bigint, trip_type bigint, payment_type bigint,
 # ---------------------------------------------------------------- inputs
 
 def green_rows(raw: DataFrame) -> DataFrame:
-    """Rows of files landed under ``data/raw/green/``; a prefix filter the scan can push down."""
+    """Rows of files landed under ``data/raw/green/``; a prefix filter the scan can push down.
+
+    Trip files themselves don't name their source, so all of their rows are kept.
+    """
+    if "source_file" not in raw.columns:
+        return raw
     return raw.where(F.col("source_file").startswith(GREEN_PREFIX))
 
 
@@ -171,22 +178,44 @@ def trip_fare_aggregate(spark: SparkSession, folder: str) -> DataFrame:
         spark, [typed_path, lake.path("data", "aggregated", "green"), "trips", "aggregate", lake.root])
 
 
-def fare_report(spark: SparkSession, raw_path: str, lake: Lake) -> DataFrame | None:
+def raw_csv_schema(crawl: DataFrame) -> T.StructType:
+    """The types a crawl of trip files found, for reading them by.
+
+    A column stays text where a typed read could change what the mapping makes
+    of it: decimals in a column of whole numbers, or digits in a text column.
+    """
+    def kept(field: T.StructField) -> T.DataType:
+        mapped, found = TRIP_TYPES.get(field.name), field.dataType.simpleString()
+        return T.DoubleType() if (found, mapped) == ("bigint", "double") else field.dataType if found == mapped else T.StringType()
+
+    return T.StructType([T.StructField(f.name, kept(f)) for f in schema_from_crawl(crawl)])
+
+
+def fare_report(spark: SparkSession, raw_path: str, lake: Lake, fmt: str = "parquet") -> DataFrame | None:
     """The flagship pipeline from landed raw trips to the warehouse fare table.
 
+    ``raw_path`` holds the raw table as Parquet, or with ``fmt='csv'`` the green
+    trip files themselves, each with a header.
+
     Returns None, touching nothing, when no green file has landed. Otherwise:
     infer the raw schema and register the raw table with it, transform to typed
     Parquet, overwrite the aggregated Parquet, create the reporting schema and
     table if missing and load the totals by position. The load overwrites, so a rerun on unchanged input leaves the
     warehouse table as it was.
     """
-    raw = read_parquet(spark, raw_path)
-    if green_rows(raw).select("source_file").isEmpty():
+    if fmt == "csv":
+        landed = files_exist(spark, f"{raw_path}/*")
+    else:
+        landed = not green_rows(read_parquet(spark, raw_path)).select("source_file").isEmpty()
+    if not landed:
         log.info("no green trip file has landed; nothing to do")
         return None
     ensure_database(spark, lake.raw_db, lake.path("_catalog", lake.raw_db))
-    schema = schema_from_crawl(crawl_schema(spark, raw_path, "parquet"))
-    table = register_table(spark, raw_path, "parquet", lake.raw_db, "green", schema=schema)
+    crawl = crawl_schema(spark, raw_path, fmt)
+    if fmt == "csv":
+        table = register_table(spark, raw_path, "csv", lake.raw_db, "green", schema=raw_csv_schema(crawl), options=TRIP_CSV_OPTIONS)
+    else:
+        table = register_table(spark, raw_path, fmt, lake.raw_db, "green", schema=schema_from_crawl(crawl))
     typed = transform_table(spark, lake.raw_db, "green", lake.path("data", "transformed", "green"))
     write_parquet(fare_totals(typed), lake.path("data", "aggregated", "green"), mode="overwrite")
     ensure_database(spark, lake.warehouse_db, lake.path("_catalog", lake.warehouse_db))

@@ -1,0 +1,92 @@
+"""Stored tables that batches merge into, split into parts.
+
+A merge reads and rewrites only the parts its batch touches. Each merge writes
+them as a new version, and then a list that names the version of every part. The
+list, written last, makes the version count, so a merge that stops anywhere can
+be repeated under the same version number.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tributary.session import cut_lineage
+from tributary.sinks.files import write_parquet
+
+PARTS = 64
+
+
+def versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """The complete ``v=<number>`` folders of ``table_dir``, in order."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def part_of(*keys: str | Column) -> Column:
+    """The part that rows with these keys belong to."""
+    return F.pmod(F.xxhash64(*keys), F.lit(PARTS)).cast("int")
+
+
+def _part_versions(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[int, int]:
+    known = [v for v in versions(spark, f"{table_dir}/parts") if before is None or v < before]
+    if not known:
+        return {}
+    return {r["part"]: r["version"] for r in spark.read.parquet(f"{table_dir}/parts/v={known[-1]}").collect()}
+
+
+def _read_parts(spark: SparkSession, table_dir: str, parts: dict[int, int], schema: T.StructType) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table_dir}/data/v={v}/part={p}" for p, v in sorted(parts.items())])
+
+
+def read_state(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """The table as of its latest version; empty before the first merge."""
+    return _read_parts(spark, table_dir, _part_versions(spark, table_dir), schema)
+
+
+def next_version(spark: SparkSession, table_dir: str) -> int:
+    """The number after the latest version."""
+    return max(versions(spark, f"{table_dir}/parts"), default=-1) + 1
+
+
+def merge_state(batch: DataFrame, table_dir: str, part: Column, version: int,
+                merge: Callable[[DataFrame, DataFrame], DataFrame], schema: T.StructType | None = None) -> None:
+    """Write ``merge(current rows, batch)`` as ``version``, for the parts that ``batch`` touches.
+
+    ``part`` gives the part of a row from columns that the batch and the table
+    share. The table has the columns of ``schema``, by default those of the batch.
+    """
+    spark = batch.sparkSession
+    batch = cut_lineage(batch)
+    before = _part_versions(spark, table_dir, version)
+    touched = {r[0] for r in batch.select(part).distinct().collect()}  # at most PARTS values
+    current = _read_parts(spark, table_dir, {p: v for p, v in before.items() if p in touched}, schema or batch.schema)
+    if touched:
+        merged = merge(current, batch).withColumn("part", part)
+        merged.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(f"{table_dir}/data/v={version}")
+    written = _written_parts(spark, f"{table_dir}/data/v={version}") if touched else set()
+    after = {p: v for p, v in before.items() if p not in touched} | {p: version for p in written}
+    write_parquet(spark.createDataFrame(sorted(after.items()), "part int, version int").coalesce(1),
+                  f"{table_dir}/parts/v={version}")
+
+
+def _written_parts(spark: SparkSession, folder: str) -> set[int]:
+    """The parts with rows in a version; one whose rows are all gone has no folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    return {int(n[5:]) for n in names if n.startswith("part=")}
