@@ -13,6 +13,10 @@ aggregates and windows over one fixture's (or one team's) snapshots.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -308,6 +312,54 @@ def fixture_referee_stats(spark: SparkSession, folder: str) -> DataFrame:
                  (F.count_if(home_win) / F.count(F.lit(1))).alias("home_win_share")))
 
 
+START_RATING = 1500.0
+RATING_STEP = 20.0
+
+
+def _play(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Play through fixtures sorted by league, kickoff and id; give each league's final table."""
+    league, teams = None, {}  # per team: rating, peak rating, fixtures played
+
+    def table() -> pd.DataFrame:
+        return pd.DataFrame([(league, team, *held) for team, held in teams.items()],
+                            columns=["league_id", "team_id", "rating", "peak_rating", "played"])
+
+    for batch in batches:
+        for f in batch.itertuples(index=False):
+            if f.league_id != league:
+                if teams:
+                    yield table()
+                league, teams = f.league_id, {}
+            home, away = (teams.setdefault(t, [START_RATING, -math.inf, 0]) for t in (f.home, f.away))
+            gain = RATING_STEP * (f.result - 1 / (1 + 10 ** ((away[0] - home[0]) / 400)))
+            for team, change in ((home, gain), (away, -gain)):
+                team[0] += change
+                team[1] = max(team[1], team[0])
+                team[2] += 1
+    if teams:
+        yield table()
+
+
+def team_ratings(played: DataFrame) -> DataFrame:
+    """Elo ratings from ``played`` (league_id, kickoff, fixture_id, home, away, result for the home side).
+
+    A rating depends on every earlier fixture of its league, so a league is
+    played in one task. It streams through in order and only the ratings of its
+    teams are held, however many fixtures it has.
+    """
+    ordered = played.repartition("league_id").sortWithinPartitions("league_id", "kickoff", "fixture_id")
+    return ordered.mapInPandas(_play, "league_id bigint, team_id bigint, rating double, peak_rating double, played bigint")
+
+
+def fixture_team_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's strength in its league, from all finished fixtures played through in order."""
+    s = latest_parts(responses(spark, folder)).select("fixture_id", "s.*")
+    home, away = F.col("goals_home"), F.col("goals_away")
+    return team_ratings(s.where((F.col("status_code") == "FT") & (F.col("home_team_id") != F.col("away_team_id"))).select(
+        "league_id", F.col("kickoff_epoch").alias("kickoff"), "fixture_id", F.col("home_team_id").alias("home"),
+        F.col("away_team_id").alias("away"), ((F.signum(home - away) + 1) / 2).alias("result")).dropna())
+
+
 # ---------------------------------------------------------------- history and latency
 
 def history_from_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from tributary.functions.parse import text_to_double, text_to_long, trimmed, wal
 from tributary.lake import Lake
 from tributary.operators.analytics import drop_copies, exact_parts, exact_sum, top_ranked
 from tributary.operators.cleanse import apply_mapping, drop_null_fields, drop_null_rows, resolve_choice
+from tributary.session import cut_lineage
 from tributary.sinks.files import load_table, write_parquet, write_table
 from tributary.sources.catalog import (
     crawl_schema, ensure_database, ensure_table, read_table, register_table, schema_from_crawl,
@@ -268,6 +269,45 @@ def trip_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"), F.avg("d").alias("avg_distance")))
 
 
+#: Weeks whose mean may serve as the forecast; the best in the test weeks is taken.
+FORECAST_WEEKS = (1, 2, 4, 8)
+TEST_WEEKS = (1, 2)
+
+
+def trip_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each location's trips per hour of the last week, forecast from the weeks before, beside the real ones.
+
+    The forecast is the location's mean for that hour of the week over the last
+    few weeks. How many weeks is settled by forecasting the two weeks before the
+    last one in the same way.
+    """
+    trips = distinct_lines(raw_trips(spark, folder), pulocationid=num("pulocationid"), t=pickup())
+    hours = cut_lineage(trips.where("pulocationid IS NOT NULL AND t IS NOT NULL")
+                        .groupBy("pulocationid", F.to_date("t").alias("day"), F.hour("t").alias("hour"))
+                        .agg(F.count(F.lit(1)).alias("trips")))
+    last = F.lit(hours.agg(F.max("day")).first()[0]).cast("date")
+    back = F.datediff(last, "day")  # days before the last one
+    dated = hours.select("pulocationid", F.floor(back / 7).cast("int").alias("week"),
+                         ((6 - back % 7) * 24 + F.col("hour")).cast("int").alias("slot"), "trips")
+    weeks = range(max(TEST_WEEKS) + max(FORECAST_WEEKS) + 1)
+    counts = dated.where(F.col("week") <= weeks[-1]).groupBy("pulocationid", "slot").agg(
+        *[F.sum(F.when(F.col("week") == w, F.col("trips")).otherwise(0)).alias(f"w{w}") for w in weeks])
+    places = dated.where("week > 0").select("pulocationid").distinct()
+    grid = cut_lineage(places.select("pulocationid", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("slot"))
+                       .join(counts, ["pulocationid", "slot"], "left").fillna(0))
+
+    def mean(week: int, n: int) -> Column:
+        """Mean of the ``n`` weeks before ``week``."""
+        return sum((F.col(f"w{week + i}") for i in range(1, n + 1)), F.lit(0)) / n
+
+    errors = grid.agg(*[F.sum(sum((F.pow(F.col(f"w{w}") - mean(w, n), F.lit(2)) for w in TEST_WEEKS), F.lit(0.0)))
+                        for n in FORECAST_WEEKS]).first()
+    best = min(zip([e or 0.0 for e in errors], FORECAST_WEEKS))[1]
+    start = F.date_sub(last, 6).cast("timestamp_ntz")
+    return grid.select("pulocationid", (start + F.make_dt_interval(hours="slot")).alias("hour_start"),
+                       mean(0, best).alias("forecast_trips"), F.col("w0").alias("actual_trips"))
+
+
 def trip_location_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per pickup location: trips, mean distance and fare, total fare, tip share of card trips."""
     t = distinct_lines(raw_trips(spark, folder), pulocationid=num("pulocationid"),
