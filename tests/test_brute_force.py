@@ -173,3 +173,14 @@ def test_category_history_merged_delivery_by_delivery(spark, data_dir, tmp_dir):
         history = trending.update_category_history(spark, docs.where(F.col("landed_at").isin(landed)), lake)
     whole = sorted(map(tuple, trending.category_history(docs).collect()), key=nulls_first)
     assert sorted(map(tuple, history.collect()), key=nulls_first) == whole
+
+
+def test_peak_concurrency_carries_long_trips_over_quiet_days(spark, tmp_dir):
+    trips_made_up = [("2024-01-01 23:00:00", "2024-01-04 00:00:00"), ("2024-01-01 23:30:00", "2024-01-02 00:00:00"),
+                     ("2024-01-03 05:00:00", "2024-01-03 06:00:00"), ("2024-01-03 06:00:00", "2024-01-03 07:00:00")]
+    rows = [("data/raw/green/a.csv", i, "1", start, end) for i, (start, end) in enumerate(trips_made_up)]
+    names = "source_file string, line_number long, pulocationid string, lpep_pickup_datetime string, lpep_dropoff_datetime string"
+    spark.createDataFrame(rows, names).write.parquet(f"{tmp_dir}/green_trips.parquet")
+    got = [(str(r.day), r.peak_trips, str(r.peak_at)) for r in trips.trip_peak_concurrency(spark, tmp_dir).orderBy("day").collect()]
+    assert got == [("2024-01-01", 2, "2024-01-01 23:30:00"), ("2024-01-02", 1, "2024-01-02 00:00:00"),
+                   ("2024-01-03", 2, "2024-01-03 05:00:00")]

@@ -434,24 +434,23 @@ def trip_fare_quantiles_approx(spark: SparkSession, folder: str, accuracy: int =
 def trip_peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the most trips in progress at one moment and the first moment it happens.
 
-    Each trip is cut into one segment per calendar day it covers; a segment adds
-    one at its start and removes one at its end. Changes are summed per
-    (day, second) before the per-day running sum, so a day's window holds at
-    most 86,401 rows however many trips the day has.
+    A trip adds one at its pickup and takes one off at its dropoff. These changes
+    are summed per second first, so what follows depends on the length of the
+    calendar and not on the number of trips or how long they last. Trips still in
+    progress at midnight are carried into the next day as one change.
     """
     d = _durations(spark, folder).where("start IS NOT NULL AND end IS NOT NULL AND end > start")
-    days = d.select("start", "end", F.explode(F.sequence(
-        F.to_date("start"), F.to_date(F.col("end") - F.expr("INTERVAL 1 MICROSECOND")))).alias("day"))
-    day_start = F.col("day").cast("timestamp_ntz")
-    seg_start = F.greatest(F.col("start"), day_start)
-    seg_end = F.col("end")
-    # +1 where the day's segment starts; -1 where the trip ends, if it ends that day.
-    events = F.filter(F.array(
-        F.struct(seg_start.alias("at"), F.lit(1).alias("delta")),
-        F.struct(seg_end.alias("at"), F.when(F.to_date(seg_end) == F.col("day"), F.lit(-1))
-                 .alias("delta"))), lambda e: e["delta"].isNotNull())
-    changes = days.select("day", F.explode(events).alias("e")).select("day", "e.at", "e.delta")
-    per_moment = changes.groupBy("day", "at").agg(F.sum("delta").alias("delta"))
+    ends = F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("delta")),
+                             F.struct(F.col("end").alias("at"), F.lit(-1).alias("delta"))))
+    changes = cut_lineage(d.select(ends.alias("e")).groupBy("e.at").agg(F.sum("e.delta").alias("delta"))
+                          .select(F.to_date("at").alias("day"), "at", "delta"))
+    days = Window.orderBy("day")  # over one row per calendar day
+    overnight = (changes.groupBy("day").agg(F.sum("delta").alias("net"))
+                 .select("day", F.sum("net").over(days).alias("delta"), F.lead("day").over(days).alias("until"))
+                 .where("delta > 0")
+                 .select(F.explode(F.sequence(F.date_add("day", 1), "until")).alias("day"), "delta"))
+    per_moment = (changes.unionByName(overnight.withColumn("at", F.col("day").cast("timestamp_ntz")))
+                  .groupBy("day", "at").agg(F.sum("delta").alias("delta")))
     running = per_moment.withColumn(
         "in_progress",
         F.sum("delta").over(Window.partitionBy("day").orderBy("at")
@@ -460,7 +459,8 @@ def trip_peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
     first_peak = F.struct((-F.col("in_progress")).alias("fewer"), F.col("at").alias("at"))
     return (running.groupBy("day")
             .agg(F.max("in_progress").cast("bigint").alias("peak_trips"),
-                 F.min_by("at", first_peak).alias("peak_at")))
+                 F.min_by("at", first_peak).alias("peak_at"))
+            .where("peak_trips > 0"))  # a day on which trips only end at midnight has none
 
 
 def trip_file_audit(spark: SparkSession, folder: str) -> DataFrame:
