@@ -405,7 +405,8 @@ def update_state_history(spark: SparkSession, resp: DataFrame, lake: Lake, snaps
     """
     table = lake.path("cleansed", "fixture_history")
     snapshots = append_snapshots(spark, resp, snapshot_table, lake.path("raw", "fixture_snapshots"))
-    listed = snapshot_rows(resp).where(F.col("fixture_id").isNotNull()).select("fixture_id").distinct()
+    listed = (snapshots.join(resp.select("request_id"), "request_id", "left_semi")
+              .where(F.col("fixture_id").isNotNull()).select("fixture_id").distinct())
     schema = history_from_snapshots(snapshots).schema
 
     def recompute(history: DataFrame, touched: DataFrame) -> DataFrame:

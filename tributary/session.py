@@ -35,9 +35,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so lost executors don't replay it."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written to the shared folder and read again, so lost executors don't replay it.
+
+    Unlike a checkpoint it computes ``df`` once, and the optimizer knows its size.
+    """
+    path = run_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # Session settings for large runs: adaptive execution re-plans joins and
