@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -101,15 +102,52 @@ def test_masked_model_prefers_the_corpus_order_of_words(spark):
     shuffled = " ".join(rng.sample(docs[0][1].split(), len(docs[0][1].split())))
     odd = [(900, None), (901, " "), (902, shuffled), (903, "unseen wörd")]
     frame = spark.createDataFrame(docs + odd, "doc_id long, text string")
-    words = masked_lm.frequent_words(frame)
+    counted = masked_lm.word_counts(frame)
+    words = masked_lm.frequent_words(counted)
     counts = masked_lm.window_counts(frame, words)
     assert counts.sum() == sum(len((t or "").split()) for _, t in docs + odd)
-    network = masked_lm.train(counts, steps=150)
-    got = {r["doc_id"]: r for r in masked_lm.score(frame, words, network).collect()}
+    network, totals = masked_lm.train(counts, steps=150), masked_lm.group_totals(counts)
+    got = {r["doc_id"]: r for r in masked_lm.score(frame, counted, words, totals, network).collect()}
     assert got[902]["mean_log_prob"] < got[0]["mean_log_prob"] - 1
     assert tuple(got[900])[1:] == tuple(got[901])[1:] == (0, 0.0, None)
     logs = network.forward()[1]
-    tokens = [0, *masked_lm.tokens("the cat of", words), 0]
+    tokens = [0, *words.look_up([b"the", b"cat", b"of"])[0], 0]
     total = sum(logs[tokens[i - 1] * masked_lm.VOCABULARY + tokens[i + 1], tokens[i]] for i in range(1, 4))
-    one = masked_lm.score(spark.createDataFrame([(1, "the cat of")], "doc_id long, text string"), words, network).first()
+    one = masked_lm.score(spark.createDataFrame([(1, "the cat of")], "doc_id long, text string"), counted, words, totals, network).first()
     assert one["log_likelihood"] == pytest.approx(total, rel=1e-5)
+    empty = frame.limit(0)
+    assert masked_lm.score(empty, masked_lm.word_counts(empty), words, totals, network).count() == 0
+
+
+def test_every_word_has_its_share_of_its_group(spark, monkeypatch):
+    rng = random.Random(4)
+    vocabulary = [prose("xx", 1, rng) + str(i) for i in range(200)]
+    docs = [(i, " ".join(rng.choices(vocabulary, [200 - j for j in range(200)], k=120))) for i in range(60)]
+    docs += [docs[0], (900, "Été " * 3)]
+    frame = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, n int")
+    monkeypatch.setattr(masked_lm, "FREQUENT", 240)  # so that some grouped words are frequent and some are not
+    counted = masked_lm.word_counts(frame)
+    words = masked_lm.frequent_words(counted)
+    own = masked_lm.VOCABULARY - 1 - masked_lm.GROUPS
+    assert own < len(words.place) < 200
+    counts = masked_lm.window_counts(frame, words)
+    network = masked_lm.train(counts, steps=20)
+    logs = network.forward()[1]
+    unseen = (901, f"{vocabulary[0]} neverseen {vocabulary[199]}")
+    rows = spark.createDataFrame([*docs, unseen], "doc_id long, text string")
+    got = masked_lm.score(rows, counted, words, masked_lm.group_totals(counts), network).collect()
+
+    seen = Counter(w for _, text in docs for w in text.lower().split())
+    token = {w: int(words.look_up([w.encode()])[0][0]) for w in [*seen, "neverseen"]}
+    sizes = Counter()
+    for w, n in seen.items():
+        sizes[token[w]] += n
+
+    def likelihood(text):
+        found = text.lower().split()
+        at = [0, *(token[w] for w in found), 0]
+        return sum(logs[at[i] * masked_lm.VOCABULARY + at[i + 2], at[i + 1]]
+                   + math.log(max(seen[w], 1) / max(sizes[token[w]], 1)) for i, w in enumerate(found))
+
+    assert sorted((r["doc_id"], r["n_tokens"], r["log_likelihood"]) for r in got) == [
+        (i, len(t.split()), pytest.approx(likelihood(t), rel=1e-4)) for i, t in sorted([*docs, unseen])]

@@ -4,28 +4,34 @@ A small network predicts every token from the tokens on both sides of it. Its
 training loss depends on the corpus only through how often each token occurs
 between each pair of neighbours. Spark adds these counts up over the whole
 corpus, and numpy then follows the exact gradient of the whole corpus's loss.
-The vocabulary is small and closed (frequent words, and groups of other words by
-length and last letter), so the counts stay bounded however large the corpus is.
-A document's score is the sum of its tokens' conditional log-probabilities.
+The network tells 128 tokens apart: the most frequent words, and groups of other
+words by length and last letter. Within its group a word's probability is its
+share of the group's words in the corpus, so that every word of the corpus has a
+probability of its own. The table of word counts grows with the corpus and stays
+in Spark: only words with at least a fixed share of the text, of which there can
+be no more than ``FREQUENT``, are sent to the tasks, and the others are joined.
+A document's score is the sum of its words' conditional log-probabilities.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import compress, repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import documents
+from tributary.llm.common import documents, stored
 
 #: Token 0 stands before and after every document, the next ones for groups of rarer words.
 ENDINGS = 16
 GROUPS = 2 * ENDINGS
 VOCABULARY = 128
+#: A word with at least one in so many of the corpus's words is looked up in memory.
+FREQUENT = 1 << 18
 HIDDEN = 32
 STEPS = 300
 RATE = 0.02
@@ -34,39 +40,61 @@ _ENDING = np.array([b % (ENDINGS - 2) if 97 <= b <= 122 else ENDINGS - 1 if b >
 LONG_WORD = 6  # bytes
 
 
-def tokens(text: str | None, words: dict[bytes, int]) -> np.ndarray:
-    """Token of each word of a text; ``words`` has the frequent ones."""
-    found = (text or "").lower().encode("utf-8", "replace").split()
+def split_words(text: str | None) -> list[bytes]:
+    """The lower-case words of a text."""
+    return (text or "").lower().encode("utf-8", "replace").split()
+
+
+def groups(found: list[bytes]) -> np.ndarray:
+    """Token of each word's group."""
     if not found:
         return np.zeros(0, np.int64)
-    ids = np.fromiter(map(words.get, found, repeat(-1)), np.int64, len(found))
     data = np.frombuffer(b" ".join(found) + b" ", np.uint8)
     ends = np.flatnonzero(data == 32)
     size = np.diff(ends, prepend=-1) - 1
-    return np.where(ids >= 0, ids, 1 + _ENDING[data[ends - 1]] + ENDINGS * (size > LONG_WORD))
+    return 1 + _ENDING[data[ends - 1]] + ENDINGS * (size > LONG_WORD)
+
+
+@dataclass
+class Words:
+    """The corpus's frequent words, the most frequent first."""
+
+    place: dict[bytes, int]
+    counts: np.ndarray  # by place; a last entry of 1 stands for all other words
 
+    def look_up(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token of each word (its own for the first places, else its group's), and its place or -1."""
+        place = np.fromiter(map(self.place.get, found, repeat(-1)), np.int64, len(found))
+        own = (place >= 0) & (place < VOCABULARY - 1 - GROUPS)
+        return np.where(own, 1 + GROUPS + place, groups(found)), place
 
-def windows(text: str | None, words: dict[bytes, int]) -> np.ndarray:
+
+def windows(tokens: np.ndarray) -> np.ndarray:
     """For each token of a text: left neighbour, right neighbour and token, as one number."""
-    t = np.pad(tokens(text, words), 1)
+    t = np.pad(tokens, 1)
     return (t[:-2] * VOCABULARY + t[2:]) * VOCABULARY + t[1:-1]
 
 
-def frequent_words(docs: DataFrame) -> dict[bytes, int]:
-    """The corpus's most frequent words with their tokens; ties go by the alphabet."""
-    counted = (docs.select(F.explode(F.split(F.lower("text"), r"[\x09-\x0D\x20]+")).alias("word")).where("word <> ''")
-               .groupBy("word").count())
-    top = counted.orderBy(F.desc("count"), "word").limit(VOCABULARY - 1 - GROUPS).collect()
-    return {r["word"].encode(): 1 + GROUPS + i for i, r in enumerate(top)}
+def word_counts(docs: DataFrame) -> DataFrame:
+    """Every word of ``docs`` with how often it occurs: word and n."""
+    found = docs.select(F.explode(F.split(F.lower("text"), r"[\x09-\x0D\x20]+")).alias("word")).where("word <> ''")
+    return stored(found.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
+
+
+def frequent_words(counted: DataFrame) -> Words:
+    """The frequent words of ``word_counts``; ties go by the alphabet."""
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    top = sorted((-r["n"], r["word"].encode()) for r in counted.where(F.col("n") >= total / FREQUENT).collect())
+    return Words({word: i for i, (_, word) in enumerate(top)}, np.array([-n for n, _ in top] + [1], np.float64))
 
 
-def window_counts(docs: DataFrame, words: dict[bytes, int]) -> np.ndarray:
+def window_counts(docs: DataFrame, words: Words) -> np.ndarray:
     """How often each token occurs between each pair of neighbours, over all of ``docs``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             total = np.zeros(VOCABULARY**3, np.int64)
             for text in batch["text"]:
-                found = windows(text, words)
+                found = windows(words.look_up(split_words(text))[0])
                 if len(found) > 4096:
                     total += np.bincount(found, minlength=len(total))
                 else:
@@ -118,29 +146,50 @@ def train(counts: np.ndarray, steps: int = STEPS) -> Network:
     return Network(*parts)
 
 
-def score(docs: DataFrame, words: dict[bytes, int], network: Network) -> DataFrame:
+def group_totals(counts: np.ndarray) -> np.ndarray:
+    """How many words each group has in the corpus, by token; 1 for tokens that are one word."""
+    totals = counts.sum(0, dtype=np.float64)
+    totals[1 + GROUPS:] = 1
+    return np.maximum(totals, 1)
+
+
+def score(docs: DataFrame, counted: DataFrame, words: Words, totals: np.ndarray, network: Network) -> DataFrame:
     """``docs`` (doc_id, text) as doc_id, n_tokens, log_likelihood and mean_log_prob.
 
-    Texts without a word, null ones too, have a log-likelihood of 0 over 0
-    tokens and no mean. Repeated rows are scored one by one; other columns are
-    ignored.
+    ``counted`` is the corpus's ``word_counts``, ``totals`` its ``group_totals``.
+    A word that the corpus lacks counts as one that it has once. Texts without a
+    word, null ones too, have a log-likelihood of 0 over 0 tokens and no mean.
+    Repeated rows are scored one by one; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((words, network))
+    shared = docs.sparkSession.sparkContext.broadcast((words, totals, network))
 
-    @F.pandas_udf("n_tokens long, log_likelihood double")
+    @F.pandas_udf("n_tokens long, known double, rare string")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known, model = shared.value
-        logs = model.forward()[1].ravel()
+        frequent, sizes, model = shared.value
+        logs = (model.forward()[1] - np.log(sizes, dtype=np.float32)).ravel()
+        counts = np.log(frequent.counts)
+        counts[:VOCABULARY - 1 - GROUPS] = 0  # these words are tokens of their own
         for texts in batches:
-            found = [logs[windows(t, known)] for t in texts]
-            yield pd.DataFrame({"n_tokens": [len(x) for x in found], "log_likelihood": [float(x.sum(dtype=np.float64)) for x in found]})
-
-    return (docs.select("doc_id", scored("text").alias("s")).select("doc_id", "s.*")
+            rows = []
+            for found in map(split_words, texts):
+                tokens, place = frequent.look_up(found)
+                known = logs[windows(tokens)].sum(dtype=np.float64) + counts[place].sum()
+                rows.append((len(found), float(known), b" ".join(compress(found, (place < 0).tolist())).decode()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "known", "rare"])
+
+    parts = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", scored("text").alias("s"))
+                   .select("row", "doc_id", "s.*"), "known-words")
+    rare = (parts.where("rare <> ''").select("row", F.explode(F.split("rare", " ")).alias("word"))
+            .join(counted, "word").groupBy("row").agg(F.sum(F.ln("n")).alias("more")))
+    return (parts.join(rare, "row", "left")
+            .select("doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0.0))).alias("log_likelihood"))
             .withColumn("mean_log_prob", F.expr("try_divide(log_likelihood, n_tokens)")))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pseudo-log-likelihood under a model of the whole corpus."""
     docs = documents(spark, folder)
-    words = frequent_words(docs)
-    return score(docs, words, train(window_counts(docs, words)))
+    counted = word_counts(docs)
+    words = frequent_words(counted)
+    counts = window_counts(docs, words)
+    return score(docs, counted, words, group_totals(counts), train(counts))
