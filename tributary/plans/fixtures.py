@@ -487,11 +487,11 @@ EXPORT_KEY = ["league", "season"]
 
 def latest_ok_responses(resp: DataFrame) -> DataFrame:
     """Per league and season, the latest 200 response with a non-empty ``response`` array."""
-    ok = resp.where((F.col("http_status") == 200) & (record_count("body") > 0))
-    return (ok.groupBy(*EXPORT_KEY)
-            .agg(F.max_by(F.struct("request_id", "requested_at", "http_status", "body"),
-                          F.struct("requested_at", "request_id")).alias("r"))
-            .select(*EXPORT_KEY, "r.request_id", "r.requested_at", "r.http_status", "r.body"))
+    ok = resp.where(F.col("http_status") == 200)
+    latest = (ok.where(record_count("body") > 0).groupBy(*EXPORT_KEY)
+              .agg(F.max(F.struct("requested_at", "request_id")).alias("r")).select("r.request_id"))
+    return (ok.join(latest, "request_id", "left_semi")  # bodies never pass through the aggregate
+            .select(*EXPORT_KEY, "request_id", "requested_at", "http_status", "body"))
 
 
 def export_rows(latest: DataFrame) -> DataFrame:
