@@ -150,7 +150,7 @@ def build(counts: pd.DataFrame) -> Model:
 def learn(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     """A model from rows with text and lang; rows without either are left out.
 
-    About ``sample`` documents per language are learned from, chosen by a hash.
+    About ``sample`` documents per language are learned from, drawn with a fixed seed.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
