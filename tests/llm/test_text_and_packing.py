@@ -20,6 +20,14 @@ PAGES = {
     "script with markup": ("<p>Before.<script>var t='</p><p>no</p>';</script><p>After.<!-- <p>no -->", "Before.\nAfter."),
     "cut off": ("<article><p>Whole text.</p><p>Half a sen &am</arti", "Whole text.\nHalf a sen &am"),
     "title in the article's header": ("<header>Site</header><article><header><h1>Own title</h1></header><p>Text.</article>", "Own title\nText."),
+    "wrapper named after a sidebar": ("<div class='site has-sidebar'><article><p>Text.</article></div>", "Text."),
+    "marked wrapper": ("<p>Shop</p><div class='social'><main><p>Text, more text.</main></div>", "Text, more text."),
+    "marked wrapper without an article element": (f"<form id=search><div>{'<p>Some, long, text, of, it.' * 3}</div></form>",
+                                                  "\n".join(["Some, long, text, of, it."] * 3)),
+    "comments in code": ("<article><pre>x = 1 <span class='token comment'># one</span></pre><p>Use <code>y <span class='comment'># two</span></code>.</article>",
+                         "x = 1 # one\nUse y # two."),
+    "nested inline advert": ("<article><p>Text <span class=ad>buy <span>this</span> now</span>goes on.</article>", "Text goes on."),
+    "comments as articles": ("<div id=content><p>Short text.</div><ol class=comment-list><li><article><p>Nice, long, very long, comment.</article></ol>", "Short text."),
     "empty": ("", ""), "null": (None, ""), "only a menu": ("<nav><a>x</a></nav>", ""), "bare text": ("just text < 5", "just text < 5"),
 }
 

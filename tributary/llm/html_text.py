@@ -4,13 +4,15 @@ Every paragraph passes points for its length and its commas to the elements
 around it, fewer the more of its text is links. The element with the most points
 holds the article. Its text blocks are kept, and those of siblings that have
 enough points of their own, except for parts whose tag or class marks them as
-menus, adverts, comments and the like.
+menus, adverts, comments and the like. Such a mark doesn't count on an element
+that holds the article itself.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pandas as pd
@@ -20,19 +22,29 @@ from pyspark.sql import functions as F
 #: Elements whose text is never read as markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
 #: Elements that never hold article text.
-NOISE_TAGS = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "template", "svg",
-              "object", "canvas", "audio", "video", "map"}
-#: Words of a class, id or role that mark an element as no part of the article.
+TEXTLESS = {"button", "select", "template", "svg", "object", "canvas", "audio", "video", "map"}
+#: Elements around an article rather than in it.
+NOISE_TAGS = {"head", "nav", "footer", "aside", "form", "menu", "dialog"}
+#: Classes, ids and roles that mark an element as no part of the article.
 NOISE_WORDS = {"ad", "ads", "adv", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb",
                "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies",
                "discussion", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar", "navigation",
                "newsletter", "notice", "notices", "pager", "pagination", "popup", "promo", "promoted", "related",
                "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor",
                "sponsored", "subscribe", "toolbar", "widget"}
+#: The same with a word for their place or kind: "site-footer" and "comment-list", but not "has-sidebar".
+NOISE_NAME = re.compile(rf"""(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|cookie|social|banner)-)?
+                             (?:{"|".join(sorted(NOISE_WORDS))})
+                             (?:-(?:area|bar|banner|block|box|buttons|container|form|inner|left|links|list|media|menu|notice|
+                             articles|posts|right|section|top|bottom|unit|widget|wrap|wrapper|\d+))?""", re.X)
+HEADER_NAME = re.compile(r"(?:(?:site|page|main|global|top)-)?header")
+#: Discussions are often longer than the article they are about.
+DISCUSSION = re.compile(r"comment|discuss|disqus|repl|respond", re.I)
+ARTICLE = ("article", "main")
 #: Elements that start a new text block.
 BLOCKS = {"address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p",
-          "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"} | NOISE_TAGS
+          "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"} | NOISE_TAGS | TEXTLESS
 VOID = {"hr", "br", "img", "input", "link", "meta", "area", "base", "col", "embed", "source", "track", "wbr"}
 #: An element that a new one of these ends, if it is still open, and where the search for it stops.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -44,53 +56,72 @@ MARKS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.I)
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     tag: str
     parent: Element | None
-    noise: bool
-    points: float = 0.0
-    blocks: list[int] = field(default_factory=list)
+    attributes: str = ""
+    marked: bool = False
+    textless: bool = False
+
+    def path(self) -> Iterator[Element]:
+        """The element and all around it."""
+        at: Element | None = self
+        while at:
+            yield at
+            at = at.parent
 
 
-def _is_noise(tag: str, attributes: str, parent: Element) -> bool:
-    if parent.noise or tag in NOISE_TAGS:
+@dataclass
+class Block:
+    element: Element
+    text: str
+    linked: float  # share of the text that is links
+
+    @property
+    def noise(self) -> bool:
+        return any(e.marked for e in self.element.path())
+
+
+def _is_marked(tag: str, attributes: str, parent: Element) -> bool:
+    """Whether the tag or a whole class, id or role names something other than article text."""
+    if tag in NOISE_TAGS:
         return True
-    if tag == "header":  # a page's header; an article's own one has its title
-        while parent.parent and parent.tag not in ("article", "main"):
-            parent = parent.parent
-        if parent.parent is None:
-            return True
-    if not attributes or tag in ("html", "body", "article", "main"):
+    if tag == "header" and not any(e.tag in ARTICLE for e in parent.path()):
+        return True  # a page's header; an article's own one has its title
+    if not attributes or tag in ("html", "body", *ARTICLE):
         return False
-    words = set()
-    for value in MARKS.findall(attributes):
-        words |= set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
-    page_header = "header" in words and not words & {"article", "entry", "post", "content", "story"}
-    return bool(words & NOISE_WORDS) or page_header or bool(HIDDEN.search(attributes))
+    names = {re.sub(r"[-_]+", "-", re.sub(r"([a-z])([A-Z])", r"\1-\2", name)).lower()
+             for value in MARKS.findall(attributes) for name in value.strip("\"'").split()}
+    return (any(NOISE_NAME.fullmatch(n) for n in names) or bool(HIDDEN.search(attributes))
+            or any(HEADER_NAME.fullmatch(n) for n in names) and not any(e.tag in ARTICLE for e in parent.path()))
+
+
+def _inline_end(html: str, tag: str, at: int) -> int:
+    """Where the inline element that starts before ``at`` ends; ``at`` itself if it holds an article or never ends."""
+    depth = 1
+    for found in re.compile(rf"<(/?)(?:{re.escape(tag)}|(article|main))(?=[\s/>])[^>]*>", re.I).finditer(html, at):
+        if found[2]:
+            return at
+        depth += -1 if found[1] else 1
+        if not depth:
+            return found.end()
+    return at
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per text block; empty if there is none."""
     html = html or ""
-    root = here = Element("", None, False)
-    blocks: list[tuple[Element, str]] = []
+    here = Element("", None)
+    blocks: list[Block] = []
     parts: list[str] = []
-    linked, in_link = 0, False
+    linked, in_link, in_code = 0, False, False
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split()) if parts else ""
-        if text and not here.noise:
-            # points for the element itself, half of them for each one further out
-            share = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(linked / len(text), 1))
-            at = here.parent if here.tag in ("p", "pre", "blockquote", "li", "td") and here.parent else here
-            while at:
-                at.points += share
-                share /= 2
-                at = at.parent
-            here.blocks.append(len(blocks))
-            blocks.append((here, text))
+        if text:
+            blocks.append(Block(here, text, min(linked / len(text), 1)))
         parts.clear()
         linked = 0
 
@@ -108,7 +139,7 @@ def main_text(html: str | None) -> str:
     while at < len(html):
         found = MARKUP.search(html, at)
         text = html[at:found.start() if found else len(html)]
-        if text and not here.noise:
+        if text and not here.textless:
             parts.append(text := unescape(text))
             linked += len(text) if in_link else 0
         if not found:
@@ -120,10 +151,13 @@ def main_text(html: str | None) -> str:
             at = end.end() if end else len(html)
         elif tag == "a":
             in_link = not found[1]
+        elif tag == "code":
+            in_code = not found[1]
         elif tag == "br":
             parts.append(" ")
         elif tag in BLOCKS:
             end_block()
+            in_code = False
             if found[1]:
                 close({tag}, set())
             else:
@@ -131,40 +165,63 @@ def main_text(html: str | None) -> str:
                 if tag in ENDS:
                     close(*ENDS[tag])
                 if tag not in VOID:
-                    here = Element(tag, here, _is_noise(tag, found[3] or "", here))
-        elif tag and not found[1] and tag not in VOID and found[3] and _is_noise(tag, found[3], here):
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)  # an inline notice or advert
-            at = end.end() if end else at
+                    attributes = found[3] or ""
+                    here = Element(tag, here, attributes, _is_marked(tag, attributes, here), here.textless or tag in TEXTLESS)
+        elif (tag and not found[1] and tag not in VOID and found[3] and not in_code and here.tag != "pre"
+              and _is_marked(tag, found[3], here)):
+            at = _inline_end(html, tag, at)  # an inline notice or advert
     end_block()
-    return "\n".join(blocks[i][1] for i in _article(root, blocks))
-
-
-def _article(root: Element, blocks: list[tuple[Element, str]]) -> list[int]:
-    """Which blocks belong to the article, in page order."""
-    seen: dict[int, Element] = {}
-    for element, _ in blocks:
-        at: Element | None = element
-        while at and id(at) not in seen:
-            seen[id(at)] = at
-            at = at.parent
-    if not seen:
-        return []
-    best = max(seen.values(), key=lambda e: e.points)
-    at = best
-    while at and at.tag not in ("article", "main"):
-        at = at.parent
-    best = at or best
-    siblings = {id(e) for e in seen.values() if e is best or best.parent is not None and best.parent.tag not in ("", "html")
-                and e.parent is best.parent and (e.tag in ("p", "pre", "h1", "h2") or e.points >= best.points / 5)}
-
-    def inside(element: Element | None) -> bool:
-        while element:
-            if id(element) in siblings:
-                return True
-            element = element.parent
+    return "\n".join(b.text for b in _article(blocks))
+
+
+def _points(blocks: list[Block]) -> dict[Element, float]:
+    """Points of all elements around the blocks."""
+    points: dict[Element, float] = {}
+    for block in blocks:
+        # points for the element itself, half of them for each one further out
+        share = (1 + block.text.count(",") + min(len(block.text) / 100, 3)) * (1 - block.linked)
+        at = block.element
+        for element in (at.parent if at.tag in ("p", "pre", "blockquote", "li", "td") and at.parent else at).path():
+            points[element] = points.get(element, 0) + share
+            share /= 2
+    return points
+
+
+def _unmark(blocks: list[Block], clean: dict[Element, float]) -> bool:
+    """Take the marks off the elements around the article, if it is in marked ones; ``clean`` has the points outside these."""
+    points = _points(blocks)
+    best = max(clean.values(), default=0)
+    top = max(points, key=points.__getitem__)
+    own = [e for e in points if e.tag in ARTICLE and points[e] > 0]
+    if own and not any(e.tag in ARTICLE for e in clean):
+        top = max(own, key=points.__getitem__)
+        found = top.tag == "main" or points[top] >= best
+    else:
+        found = points[top] > 5 * max(best, 1) and not any(e.marked and e.tag in NOISE_TAGS - {"form"} for e in top.path())
+    if not found or best and any(e.marked and DISCUSSION.search(e.attributes) for e in top.path()):
         return False
+    for element in top.path():
+        element.marked = False
+    return True
+
+
+def _article(blocks: list[Block]) -> list[Block]:
+    """The blocks that belong to the article, in page order."""
+    kept = [b for b in blocks if not b.noise]
+    points = _points(kept)
+    if len(kept) < len(blocks) and _unmark(blocks, points):
+        kept = [b for b in blocks if not b.noise]
+        points = _points(kept)
+    if not kept:
+        return []
+    best = max(points, key=points.__getitem__)
+    article = next((e for e in best.path() if e.tag in ARTICLE), best)
+
+    def beside(e: Element) -> bool:
+        return (e.parent is article.parent and e.parent is not None and e.parent.tag not in ("", "html")
+                and (e.tag in ("p", "pre", "h1", "h2") or points.get(e, 0) >= points[article] / 5))
 
-    return [i for i, (element, _) in enumerate(blocks) if inside(element)]
+    return [b for b in kept if any(e is article or beside(e) for e in b.element.path())]
 
 
 def extract(pages: DataFrame) -> DataFrame:
