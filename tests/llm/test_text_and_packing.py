@@ -28,6 +28,10 @@ PAGES = {
                          "x = 1 # one\nUse y # two."),
     "nested inline advert": ("<article><p>Text <span class=ad>buy <span>this</span> now</span>goes on.</article>", "Text goes on."),
     "comments as articles": ("<div id=content><p>Short text.</div><ol class=comment-list><li><article><p>Nice, long, very long, comment.</article></ol>", "Short text."),
+    "one section outweighs the others": (
+        f"<body><div><section><p>{'Long, text. ' * 40}</section><section><p>Short one.</section><h3>More</h3><ul><li>item</ul>"
+        "<table><tr><td>cell</table><blockquote>Quoted.</blockquote><ul><li><a href=/>Other page</a></ul></div><div class=site-footer>foot</div>",
+        "\n".join([("Long, text. " * 40).strip(), "Short one.", "More", "item", "cell", "Quoted."])),
     "empty": ("", ""), "null": (None, ""), "only a menu": ("<nav><a>x</a></nav>", ""), "bare text": ("just text < 5", "just text < 5"),
 }
 

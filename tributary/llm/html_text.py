@@ -5,7 +5,8 @@ around it, fewer the more of its text is links. The element with the most points
 holds the article. Its text blocks are kept, and those of siblings that have
 enough points of their own, except for parts whose tag or class marks them as
 menus, adverts, comments and the like. Such a mark doesn't count on an element
-that holds the article itself.
+that holds the article itself. On a page without an article or main element all
+blocks beside the best element are kept too, unless they are mostly links.
 """
 
 from __future__ import annotations
@@ -215,7 +216,9 @@ def _article(blocks: list[Block]) -> list[Block]:
     if not kept:
         return []
     best = max(points, key=points.__getitem__)
-    article = next((e for e in best.path() if e.tag in ARTICLE), best)
+    article = next((e for e in best.path() if e.tag in ARTICLE), None)
+    if article is None:  # its parts can lie anywhere beside the best one
+        return [b for b in kept if b.linked <= 0.5 or best in b.element.path()]
 
     def beside(e: Element) -> bool:
         return (e.parent is article.parent and e.parent is not None and e.parent.tag not in ("", "html")
