@@ -62,12 +62,14 @@ def test_raked_weights_meet_all_targets(spark):
             assert share[r[d]] == pytest.approx(r["share"], rel=0.02)
 
 
-def test_mixture_keeps_its_share_and_thins_out_large_groups(spark):
+def test_mixture_has_its_shares_and_thins_out_large_groups(spark):
     rows = [(i, f"words number{i} of some text", "big" if i % 4 else None, "en", "t") for i in range(3000)] + [(None, None, None, None, "t")] * 2
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, probability string")
     marked = mixing.mark_mixture(docs).toPandas()
     assert len(marked) == len(rows)
-    assert (marked["tokens"] * marked["probability"]).sum() / marked["tokens"].sum() == pytest.approx(mixing.KEEP, abs=0.01)
+    natural = marked.groupby("source")["tokens"].sum() ** mixing.TEMPERATURE
+    expected = (marked["tokens"] * marked["probability"]).groupby(marked["source"]).sum()
+    assert np.allclose(expected / expected.sum(), natural / natural.sum(), atol=0.02)
     chance = marked.groupby("source")["probability"].mean()
     assert chance["big"] < chance[""]
     kept = mixing.sample_mixture(docs)
@@ -75,6 +77,18 @@ def test_mixture_keeps_its_share_and_thins_out_large_groups(spark):
     assert mixing.sample_mixture(docs.limit(0)).count() == 0
 
 
+def test_sample_reaches_the_target_shares(spark):
+    # one source has a third of all tokens, one language two thirds
+    rows = [(i, f"text number {i} with some words", "big" if i % 3 == 0 else f"s{i // 3 % 20}", "en" if i // 60 % 3 else "de") for i in range(18000)]
+    marked = mixing.mark_mixture(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")).toPandas()
+    sample = marked[marked["sampled"]]
+    for d in mixing.DIMENSIONS:
+        natural = marked.groupby(d)["tokens"].sum() ** mixing.TEMPERATURE
+        share = sample.groupby(d)["tokens"].sum() / sample["tokens"].sum()
+        assert (share - natural / natural.sum()).abs().max() < 0.015
+    assert len(sample) > len(marked) / 3
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     lengths = np.array([70, 60, 30, 30, 25])
     bins, slots = packing.best_fit(lengths, np.array(["a", "b", "a", "c", "d"]), np.array([1, 2, 3, 2, 4]), 100)

@@ -4,6 +4,9 @@ Documents are counted in cells of source, language and topic. The cells' token
 weights are scaled to the target shares of each dimension in turn until all of
 them hold at once. A cell's final weight over its tokens says how much of it the
 mixture wants, which gives the probability with which its documents are sampled.
+The sample is as large as it can be with the wanted shares. Where targets
+contradict each other, as for a language that only one source has, the last
+round's weights are what the sample follows.
 """
 
 from __future__ import annotations
@@ -18,8 +21,8 @@ from tributary.llm.common import documents, stored, unused
 
 #: Target shares are the natural ones to this power: under 1, small groups gain.
 TEMPERATURE = 0.7
-#: Share of all tokens that the sample is expected to hold.
-KEEP = 0.9
+#: How far a share of the sample may be from the wanted one: by this part of it, and by this part of all tokens.
+RELATIVE, ABSOLUTE = 0.02, 0.002
 TOPICS = 16
 #: The shares hold when no factor changes by more than this in a round.
 TOLERANCE = 1e-2
@@ -93,24 +96,33 @@ def tempered(cells: DataFrame, dimension: str, temperature: float = TEMPERATURE)
     return marginal.select(dimension, (F.col("part") / F.lit(whole)).alias("share"))
 
 
-def calibrate(cells: DataFrame, keep: float = KEEP) -> DataFrame:
-    """Dimensions and probability: min(1, scale * weight / tokens), with the scale that keeps the wanted share of tokens."""
+def calibrate(cells: DataFrame) -> DataFrame:
+    """Dimensions and probability: min(1, scale * weight / tokens), with the largest scale that keeps the weights' shares.
+
+    A cell that would need more documents than it has is kept whole. The scale
+    ends where this moves the share of any source, language or topic by more
+    than ``RELATIVE`` of it and ``ABSOLUTE`` together.
+    """
     wish = F.col("weight") / F.col("tokens")
-    low, high = keep, (cells.agg(F.max(1 / wish)).first()[0] or 1.0) + keep
-    for _ in range(3):  # each pass narrows the scale to a 32nd
+    low, high = cells.agg(F.min(1 / wish), F.max(1 / wish)).first()
+    values = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in DIMENSIONS]))
+    for _ in range(3 if low else 0):  # each pass narrows the scale to a 32nd
         steps = [low * (high / low) ** (i / 32) for i in range(33)]
-        kept = cells.agg(*[(F.sum(F.col("tokens") * F.least(F.lit(1.0), wish * s)) / F.sum("tokens")).alias(f"s{i}")
-                           for i, s in enumerate(steps)]).first()
-        under = max((i for i, k in enumerate(kept) if k is not None and k <= keep), default=0)
-        low, high = steps[under], steps[min(under + 1, 32)]
-    return cells.select(*DIMENSIONS, F.least(F.lit(1.0), wish * high).alias("probability"))
+        sums = {f"s{i}": F.sum(F.least("tokens", F.col("weight") * s)) for i, s in enumerate(steps)} | {"wanted": F.sum("weight")}
+        shares = stored(cells.select("tokens", "weight", values.alias("of")).groupBy("of").agg(*[v.alias(k) for k, v in sums.items()]), "shares")
+        total = shares.where(F.col("of.dimension") == DIMENSIONS[0]).agg(*[F.sum(k).alias(k) for k in sums]).first()
+        wanted = F.col("wanted") / total["wanted"]
+        off = shares.agg(*[F.max(F.abs(F.col(f"s{i}") / total[f"s{i}"] - wanted) - RELATIVE * wanted) for i in range(33)]).first()
+        last = next((i for i, x in enumerate(off) if i and x > ABSOLUTE), 33) - 1
+        low, high = steps[last], steps[min(last + 1, 32)]
+    return cells.select(*DIMENSIONS, F.least(F.lit(1.0), wish * F.lit(low)).alias("probability"))
 
 
-def probabilities(profiled: DataFrame, keep: float = KEEP) -> DataFrame:
+def probabilities(profiled: DataFrame) -> DataFrame:
     """Sampling probability of each cell of ``profiled`` (the dimensions and tokens of documents)."""
     cells = stored(profiled.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "cells")
     raked = stored(rake(cells, {d: stored(tempered(cells, d), f"{d}-shares") for d in DIMENSIONS}), "raked-cells")
-    return stored(calibrate(raked, keep), "probabilities")
+    return stored(calibrate(raked), "probabilities")
 
 
 def chance(*columns: str) -> Column:
@@ -118,7 +130,7 @@ def chance(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 53)) / F.lit(float(1 << 53))
 
 
-def mark_mixture(docs: DataFrame, keep: float = KEEP) -> DataFrame:
+def mark_mixture(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, lang, source) with its part in the mixture.
 
     Returns doc_id, source, lang, topic, tokens, probability and sampled. A null
@@ -129,17 +141,17 @@ def mark_mixture(docs: DataFrame, keep: float = KEEP) -> DataFrame:
     found = docs.select("doc_id", "source", "lang", chance("doc_id", "text").alias("draw"), profile("text").alias("found"))
     profiled = stored(found.select("doc_id", "draw", F.col("found.tokens").alias("tokens"),
                                    *(c.alias(k) for k, c in _cell(found, "found").items())), "profiles")
-    return profiled.join(probabilities(profiled, keep), list(DIMENSIONS)).select(
+    return profiled.join(probabilities(profiled), list(DIMENSIONS)).select(
         "doc_id", *DIMENSIONS, "tokens", "probability", (F.col("draw") < F.col("probability")).alias("sampled"))
 
 
-def sample_mixture(docs: DataFrame, keep: float = KEEP) -> DataFrame:
+def sample_mixture(docs: DataFrame) -> DataFrame:
     """The sampled documents of ``mark_mixture``, all columns as they were."""
     found, draw, probability = (unused(docs.columns, c) for c in ("found", "draw", "probability"))
     names = {d: unused(docs.columns, f"cell_{d}") for d in DIMENSIONS}
     marked = docs.withColumn(found, profile("text"))
     cells = _cell(marked, found)
-    rates = probabilities(marked.select(F.col(found)["tokens"].alias("tokens"), *(c.alias(d) for d, c in cells.items())), keep)
+    rates = probabilities(marked.select(F.col(found)["tokens"].alias("tokens"), *(c.alias(d) for d, c in cells.items())))
     rates = rates.select(F.col("probability").alias(probability), *(F.col(d).alias(n) for d, n in names.items()))
     return (marked.withColumns({names[d]: c for d, c in cells.items()} | {draw: chance("doc_id", "text")})
             .join(rates, list(names.values())).where(F.col(draw) < F.col(probability)).select(*(docs[c] for c in docs.columns)))
