@@ -82,6 +82,16 @@ def test_one_document_of_each_near_group_stays(spark, tmp_dir):
     assert simhash.near_groups(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_do_not_link_unrelated_documents(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(400)) for word in ("right", "apple")]
+    rows = [(i, text) for i, text in enumerate(texts, 1)] + [(None, text + " end") for text in texts]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = simhash.near_groups(docs).collect()
+    assert len({r["print"] for r in groups}) == 4
+    assert sorted((r["doc_id"] or 0, r["component"]) for r in groups) == [(0, 1), (0, 2), (1, 1), (2, 2)]
+    assert simhash.drop_near_copies(docs).count() == 4
+
+
 def test_a_long_chain_is_one_component(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

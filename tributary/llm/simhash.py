@@ -192,8 +192,11 @@ def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX
     prints = stored(docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"),
                                 prints_of(F.col("text").cast("binary")).alias("print")), "fingerprints")
     distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    linked = components(near_links(distinct, max_bits))
-    named = distinct.join(linked, distinct["id"] == linked["node"], "left").select("print", F.coalesce("component", "id").alias("component"))
+    linked = components(near_links(distinct.select("print", F.col("print").alias("id")), max_bits))
+    rooted = stored(distinct.join(linked, distinct["print"] == linked["node"], "left")
+                    .select("print", "id", F.coalesce("component", "print").alias("root")), "fingerprint-roots")
+    # fingerprints are the nodes, as several of them can lack an id
+    named = rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component")), "root").select("print", "component")
     # a fingerprint with very many documents makes a skewed join, which adaptive execution splits
     return prints.join(stored(named, "fingerprint-components"), "print").select(
         *(F.when(F.col(c) != NO_ID, F.col(c)).alias(c) if c != "print" else F.col(c) for c in ("doc_id", "print", "component")))
