@@ -4,7 +4,6 @@ import math
 import os
 import re
 from collections import Counter
-from importlib import resources
 
 import duckdb
 import pytest
@@ -64,6 +63,6 @@ def test_benchmark_matches_are_those_of_the_reference_sql(spark, data_dir, size)
     with duckdb.connect() as db:
         for table in ("documents", "benchmark"):
             db.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-        want = db.execute(resources.files("tributary.llm").joinpath("benchmark_matches.sql").read_text()).fetchall()
+        want = db.execute(ranked_search.reference_sql()).fetchall()
     got = [tuple(r) for r in ranked_search.benchmark_matches(spark, folder).collect()]
     assert want and sorted(got, key=str) == sorted(want, key=str)

@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heappush, heapreplace
+from importlib import resources
 from itertools import groupby
 
 import numpy as np
@@ -207,3 +208,8 @@ def search(docs: DataFrame, items: DataFrame, k: int = BEST) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The documents most like each benchmark item, over the whole corpus."""
     return search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def reference_sql() -> str:
+    """What ``benchmark_matches`` returns, as SQL (DuckDB dialect)."""
+    return resources.files(__package__).joinpath("benchmark_matches.sql").read_text(encoding="utf-8")
