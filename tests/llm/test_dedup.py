@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -53,7 +54,7 @@ def test_fingerprint_follows_its_definition():
     assert simhash.fingerprint(None) == 0
 
 
-@pytest.mark.parametrize("bucket", [4096, 8])  # the small one forces buckets to be cut again
+@pytest.mark.parametrize("bucket", [4096, 16])  # the small one forces buckets to be cut again and again
 def test_near_links_connect_what_all_pairs_would(spark, monkeypatch, bucket):
     monkeypatch.setattr(simhash, "BUCKET", bucket)
     random.seed(1)
@@ -69,6 +70,29 @@ def test_near_links_connect_what_all_pairs_would(spark, monkeypatch, bucket):
     assert [got.get(i, i) for i in range(len(prints))] == want.tolist()
 
 
+def ball(bits):
+    """All fingerprints within so many bits of a centre, but for those with a single one."""
+    centre = 0x0123456789ABCDEF
+    return [centre ^ sum(1 << b for b in chosen) for n in (0, *range(2, bits + 1)) for chosen in combinations(range(63), n)]
+
+
+def test_a_dense_group_is_found_at_once():
+    prints = np.sort(np.array([*ball(3), 0, 0b11111], np.uint64))
+    root = simhash.near_roots(prints, np.array([0]), np.array([len(prints)]), 4)
+    far = [prints.tolist().index(p) for p in (0, 0b11111)]
+    assert root[far].tolist() == far and len(set(np.delete(root, far).tolist())) == 1
+
+
+@pytest.mark.parametrize("bucket, bits", [(1 << 17, 3), (400, 2)])  # one cut and five
+def test_a_dense_group_is_one_component(spark, monkeypatch, bucket, bits):
+    monkeypatch.setattr(simhash, "BUCKET", bucket)
+    prints = [*ball(bits), 8, 9]
+    rows = spark.createDataFrame([(p, p) for p in prints], "print long, id long")
+    got = {r["node"]: r["component"] for r in components(simhash.near_links(rows)).collect()}
+    least = min(prints[:-2])
+    assert got == {p: least for p in prints[:-2] if p != least} | {9: 8}
+
+
 def test_one_document_of_each_near_group_stays(spark, tmp_dir):
     text = " ".join(f"word{i}" for i in range(400))
     rows = [(2, text), (1, text + " end"), (3, text.upper()), (4, "something else entirely"), (5, None), (6, " "), (None, text)]

@@ -14,12 +14,13 @@ def _hook(edges: DataFrame, both_ways: bool) -> DataFrame:
     ``edges`` has high > low. With ``both_ways`` a node passes its minimum to
     the larger neighbours, otherwise to the smaller ones and itself. Edges stay
     one row per neighbour, so a node with very many of them is an ordinary
-    skewed join key, never one large row.
+    skewed join key, never one large row. The minima are stored before the join,
+    as adaptive execution splits skewed keys only between two plain shuffles.
     """
     links = edges.select(F.col("high").alias("node"), F.col("low").alias("other"))
     if both_ways:
         links = links.union(edges.select(F.col("low"), F.col("high")))
-    least = links.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+    least = stored(links.groupBy("node").agg(F.least("node", F.min("other")).alias("least")), "least-neighbours")
     if both_ways:
         out = links.where("other > node").join(least, "node").select(F.col("other").alias("high"), F.col("least").alias("low"))
     else:

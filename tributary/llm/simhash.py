@@ -9,9 +9,13 @@ the count passes the limit.
 For a cluster the trie is cut into independent ones. With at most k differing
 bits, two fingerprints agree on at least one of k + 1 disjoint groups of bits,
 so each fingerprint goes to k + 1 buckets, one per group, and every pair within
-the limit meets in some bucket. A bucket that is still large is cut again in
-the same way along its free bits, which keeps each trie small however many
-fingerprints there are or however alike they are, without losing a pair.
+the limit meets in some bucket. A bucket that doesn't fit in a task is cut again in
+the same way along its free bits, without losing a pair.
+
+Only groups are wanted, not all pairs. The tries are therefore joined with a limit of
+one bit first, then of two and so on, and nodes whose fingerprints are all in one
+group already don't descend any more. So dense groups of near copies, in which nearly
+all pairs are within the limit, take little more time than others.
 """
 
 from __future__ import annotations
@@ -31,8 +35,10 @@ from tributary.llm.components import components
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
-#: Fingerprints that one trie holds at most.
-BUCKET = 4096
+#: Fingerprints that one trie holds at most; larger buckets are cut.
+BUCKET = 1 << 17
+#: Rows whose tries are joined together.
+BATCH = 4096
 #: Node pairs that descend at once; the rest wait, so memory stays bounded.
 FRONTIER = 1 << 20
 NO_ID = 2**63 - 1
@@ -67,12 +73,15 @@ def _bit_groups(mask: int, groups: int) -> list[int]:
     return [signed((mask & (1 << 64) - 1) | sum(1 << b for b in cut)) for cut in cuts]
 
 
-def trie_links(prints: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def trie_links(prints: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_bits: int,
+               root: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs of fingerprints within ``max_bits`` of each other, joined range by range.
 
     ``prints`` (unsigned) is sorted within each range and has no value twice
     there. A trie node is a range of fingerprints that agree so far; a pair of
-    nodes carries the number of bits in which they differ.
+    nodes carries the number of bits in which they differ. ``root`` names each
+    fingerprint's group so far and may change between two results; pairs within
+    one group are left out.
     """
     waiting = [(63, starts, ends, starts, ends, np.zeros(len(starts), np.int8))]
     while waiting:
@@ -81,20 +90,21 @@ def trie_links(prints: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_bit
             half = len(al) // 2
             waiting += [(bit, *(x[part] for x in (al, ah, bl, bh, differ))) for part in (slice(half), slice(half, None))]
             continue
-        same = al == bl
+        borders = np.concatenate(([0], np.cumsum(root[1:] != root[:-1])))
+        grouped = (root[al] == root[bl]) & (borders[al] == borders[ah - 1]) & (borders[bl] == borders[bh - 1])
         single = (ah - al == 1) & (bh - bl == 1)
-        leaves = single & ~same
+        leaves = single & ~grouped
         if leaves.any():
             a, b = al[leaves], bl[leaves]
             near = np.bitwise_count(prints[a] ^ prints[b]) <= max_bits
             yield a[near], b[near]
-        go = ~single
+        go = ~single & ~grouped
         if bit < 0 or not go.any():
             continue
-        al, ah, bl, bh, differ, same = (x[go] for x in (al, ah, bl, bh, differ, same))
+        al, ah, bl, bh, differ = (x[go] for x in (al, ah, bl, bh, differ))
         ones = np.concatenate(([0], np.cumsum((prints >> np.uint64(bit)) & np.uint64(1), dtype=np.int64)))
         am, bm = ah - (ones[ah] - ones[al]), bh - (ones[bh] - ones[bl])
-        cross = ~same  # of a node with itself, the two mixed pairs are one
+        cross = al != bl  # of a node with itself, the two mixed pairs are one
         children = [(al, am, bl, bm, differ), (am, ah, bm, bh, differ), (al, am, bm, bh, differ + 1),
                     (am[cross], ah[cross], bl[cross], bm[cross], differ[cross] + 1)]
         al, ah, bl, bh, differ = (np.concatenate(x) for x in zip(*children, strict=True))
@@ -102,19 +112,20 @@ def trie_links(prints: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_bit
         waiting.append((bit - 1, *(x[alive] for x in (al, ah, bl, bh, differ))))
 
 
-def _forest(n: int, links: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """For each of n items the smallest one it is linked to, directly or not."""
-    root = np.arange(n)
-    for a, b in links:
-        while True:
-            ra, rb = root[a], root[b]
-            open_ = ra != rb
-            if not open_.any():
-                break
-            a, b = a[open_], b[open_]
-            np.minimum.at(root, np.maximum(ra, rb)[open_], np.minimum(ra, rb)[open_])
-            while (root != root[root]).any():
-                root = root[root]
+def near_roots(prints: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_bits: int) -> np.ndarray:
+    """For each fingerprint the first one that steps of at most ``max_bits`` bits reach within its range."""
+    root = np.arange(len(prints))
+    for limit in range(1, max_bits + 1):
+        for a, b in trie_links(prints, starts, ends, limit, root):
+            while True:
+                ra, rb = root[a], root[b]
+                open_ = ra != rb
+                if not open_.any():
+                    break
+                a, b = a[open_], b[open_]
+                np.minimum.at(root, np.maximum(ra, rb)[open_], np.minimum(ra, rb)[open_])
+                while (root != root[root]).any():
+                    root[:] = root[root]
     return root
 
 
@@ -122,7 +133,7 @@ def bucket_links(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.
     """Links (a, b) that connect near fingerprints of each bucket, at most one per fingerprint.
 
     Rows (mask, value, print, id) come sorted by bucket. Whole buckets are
-    joined together, about ``BUCKET`` rows at a time.
+    joined together, about ``BATCH`` rows at a time.
     """
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         prints = rows["print"].to_numpy().astype(np.uint64)
@@ -132,7 +143,7 @@ def bucket_links(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.
         edge = np.flatnonzero((mask[1:] != mask[:-1]) | (value[1:] != value[:-1])) + 1
         starts, ends = np.concatenate(([0], edge)), np.concatenate((edge, [len(prints)]))
         many = ends - starts > 1
-        root = _forest(len(prints), trie_links(prints, starts[many], ends[many], max_bits))
+        root = near_roots(prints, starts[many], ends[many], max_bits)
         linked = root != np.arange(len(root))
         return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
 
@@ -141,7 +152,7 @@ def bucket_links(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.
         held = batch if held is None else pd.concat([held, batch], ignore_index=True)
         mask, value = held["mask"].to_numpy(), held["value"].to_numpy()
         done = np.flatnonzero((mask[1:] != mask[:-1]) | (value[1:] != value[:-1]))
-        if len(held) >= BUCKET and len(done):
+        if len(held) >= BATCH and len(done):
             cut = done[-1] + 1
             yield links(held.iloc[:cut])
             held = held.iloc[cut:]
@@ -159,13 +170,17 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         return bucket_links(batches, max_bits)
 
     found, masks = None, [0]
+    limit = max(BUCKET, 1 << max_bits)  # so that a bucket to cut has more free bits than may differ
     rows = prints.select(F.lit(0).cast("long").alias("mask"), "print", "id")
     while rows is not None:
         cuts = F.create_map(*[F.lit(x) for m in masks for x in (m, _bit_groups(m, max_bits + 1))])
-        masks = [x for m in masks for x in _bit_groups(m, max_bits + 1)]
+        again = len(masks) > 1
+        masks = sorted({x for m in masks for x in _bit_groups(m, max_bits + 1)})
         rows = (rows.withColumn("mask", F.explode(cuts[F.col("mask")]))
                 .withColumn("value", F.col("print").bitwiseAND(F.col("mask"))))
-        large = stored(rows.groupBy("mask", "value").count().where(F.col("count") > BUCKET).select("mask", "value"), "large-buckets")
+        if again:  # different cuts can lead to one mask
+            rows = rows.distinct()
+        large = stored(rows.groupBy("mask", "value").count().where(F.col("count") > limit).select("mask", "value"), "large-buckets")
         if large.isEmpty():
             small, rows = rows, None
         else:
@@ -196,7 +211,9 @@ def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX
     rooted = stored(distinct.join(linked, distinct["print"] == linked["node"], "left")
                     .select("print", "id", F.coalesce("component", "print").alias("root")), "fingerprint-roots")
     # fingerprints are the nodes, as several of them can lack an id
-    named = rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component")), "root").select("print", "component")
+    # stored first, so that adaptive execution can split the join where one group has very many fingerprints
+    names = stored(rooted.groupBy("root").agg(F.min("id").alias("component")), "component-names")
+    named = rooted.join(names, "root").select("print", "component")
     # a fingerprint with very many documents makes a skewed join, which adaptive execution splits
     return prints.join(stored(named, "fingerprint-components"), "print").select(
         *(F.when(F.col(c) != NO_ID, F.col(c)).alias(c) if c != "print" else F.col(c) for c in ("doc_id", "print", "component")))
