@@ -183,8 +183,8 @@ def drop_null_fields(df: DataFrame, how: str = "all", keep: Iterable[str] = ())
 
     Descends into structs, dropping their null leaves and any struct left empty.
     Top-level columns named in ``keep`` always stay. An empty input keeps every
-    column. ``how='all'`` probes each leaf for one non-null value; ``how='any'``
-    counts the non-null values of every leaf in one aggregate.
+    column. ``how='all'`` counts only the leaves that the first rows leave open;
+    ``how='any'`` counts the non-null values of every leaf in one aggregate.
     """
     keep = set(keep)
     paths = _leaf_paths(df.schema)
@@ -208,18 +208,24 @@ def drop_null_fields(df: DataFrame, how: str = "all", keep: Iterable[str] = ())
     return _without(df, paths, doomed)
 
 
+#: Rows that show at once which leaves are in use.
+PROBE_ROWS = 1000
+
+
 def _drop_all_null(df: DataFrame, paths: list[tuple[str, ...]], keep: set[str]) -> DataFrame:
-    """``drop_null_fields(how='all')`` with one ``isEmpty`` probe per leaf.
+    """``drop_null_fields(how='all')``: the first rows settle most leaves, one aggregate the others.
 
-    A leaf stays as soon as one non-null value is found, so a probe usually
-    ends in the first split it reads; only a leaf that is null everywhere is
-    read in full, and then only that leaf.
+    Only leaves without a value in the first rows are read in full, all together.
     """
-    if df.isEmpty():
+    present = [_path_col(p).isNotNull().alias(str(i)) for i, p in enumerate(paths)]
+    first = df.select(*present).take(PROBE_ROWS)
+    if not first:
         return df
-    doomed = {p for p in paths if p[0] not in keep
-              and df.select(_path_col(p).alias("leaf")).where("leaf IS NOT NULL").isEmpty()}
-    return _without(df, paths, doomed)
+    unseen = [i for i, p in enumerate(paths) if p[0] not in keep and not any(row[i] for row in first)]
+    if not unseen:
+        return df
+    counts = df.select(*[F.count(_path_col(paths[i])) for i in unseen]).first()
+    return _without(df, paths, {paths[i] for i, n in zip(unseen, counts) if n == 0})
 
 
 def _without(df: DataFrame, paths: list[tuple[str, ...]],

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.functions.parse import WHOLE_NUMBER, iso_date, utc_instant
+from tributary.functions.parse import WHOLE_NUMBER, iso_date, trimmed, utc_instant
 from tributary.functions.tags import tag_array
 from tributary.lake import Lake
 from tributary.session import cut_lineage
@@ -28,7 +28,7 @@ from tributary.operators.analytics import drop_copies, join_dimension, rank_desc
 from tributary.operators.nested import flatten, unwrap
 from tributary.sinks.files import write_parquet, write_table
 from tributary.sinks.state import merge_state, next_version, part_of, read_state
-from tributary.sources.catalog import ensure_database
+from tributary.sources.catalog import crawl_schema, ensure_database, register_table, schema_from_crawl
 from tributary.sources.files import (
     files_exist, read_json_documents, read_matching, read_parquet, read_partitioned, read_table_file,
 )
@@ -121,11 +121,27 @@ def cleanse_videos(rows: DataFrame, regions: Sequence[str] = KEPT_REGIONS) -> Da
     return type_videos(rows.where(F.col("region").isin(*regions)))
 
 
+#: Texts of videos can hold quotes and line breaks, and keep their white space.
+VIDEO_CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_regional_csv(spark: SparkSession, root: str, regions: Sequence[str]) -> DataFrame:
     """The ``region=xx`` CSV layout, opening only the kept regions' folders."""
-    return read_partitioned(spark, root, "csv", where=F.col("region").isin(*regions),
-                            header="true", escape='"', multiLine="true",
-                            ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+    return read_partitioned(spark, root, "csv", where=F.col("region").isin(*regions), **VIDEO_CSV_OPTIONS)
+
+
+def register_raw_videos(spark: SparkSession, root: str, lake: Lake) -> DataFrame:
+    """Crawl the ``region=xx`` CSV layout and register it as table ``videos`` of the raw database.
+
+    Returns the crawl. The table is partitioned by region, so a query for one
+    region opens only that region's files; a later run adds new regions.
+    """
+    crawl = crawl_schema(spark, root, "csv", multi_line=True)
+    ensure_database(spark, lake.raw_db, lake.path("_catalog", lake.raw_db))
+    register_table(spark, root, "csv", lake.raw_db, "videos", schema=schema_from_crawl(crawl),
+                   options=VIDEO_CSV_OPTIONS, partitioned=True)
+    return crawl
 
 
 def publish_videos(spark: SparkSession, cleansed: DataFrame, lake: Lake) -> DataFrame:
@@ -366,8 +382,10 @@ def video_category_daily_share(spark: SparkSession, folder: str) -> DataFrame:
     per_cat = (rows.distinct().groupBy("region", "trending_date", "category_id")
                .agg(F.count(F.lit(1)).alias("videos")))
     per_day = (rows.select("region", "trending_date", "video_id").distinct()
-               .groupBy("region", "trending_date").agg(F.count(F.lit(1)).alias("day_videos")))
-    return (per_cat.join(per_day, ["region", "trending_date"])
+               .groupBy(F.col("region").alias("in_region"), F.col("trending_date").alias("on_day"))
+               .agg(F.count(F.lit(1)).alias("day_videos")))
+    same_day = F.col("region").eqNullSafe(F.col("in_region")) & F.col("trending_date").eqNullSafe(F.col("on_day"))
+    return (per_cat.join(per_day, same_day)
             .select("region", "trending_date", "category_id", "videos",
                     (F.col("videos") / F.col("day_videos")).alias("share")))
 
@@ -559,7 +577,7 @@ def category_title_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Titles that two or more category ids share within a region's current list."""
     cats = cleanse_categories(read_table_file(spark, folder, "category_documents"))
     return (cats.where(F.col("snippet_title").isNotNull())
-            .groupBy("region", F.trim("snippet_title").alias("snippet_title"))
+            .groupBy("region", trimmed("snippet_title").alias("snippet_title"))
             .agg(F.array_sort(F.collect_set("id")).alias("ids"))
             .where(F.size("ids") >= 2)
             .select("region", "snippet_title", "ids", F.size("ids").cast("int").alias("id_count")))

@@ -26,6 +26,7 @@ from tributary.lake import Lake
 from tributary.operators.analytics import drop_copies, exact_parts, exact_sum, top_ranked
 from tributary.operators.cleanse import apply_mapping, drop_null_fields, drop_null_rows, resolve_choice
 from tributary.session import cut_lineage
+from tributary.sinks.batches import compact_batches, read_batches
 from tributary.sinks.files import load_table, write_parquet, write_table
 from tributary.sources.catalog import (
     crawl_schema, ensure_database, ensure_table, read_table, register_table, schema_from_crawl,
@@ -128,6 +129,13 @@ def transform(raw: DataFrame, dst: str) -> DataFrame:
     return read_parquet(raw.sparkSession, dst)
 
 
+def compact_trips(spark: SparkSession, path: str) -> DataFrame:
+    """Merge the small files that batch-by-batch loading left in the typed trips at ``path``; returns the whole table."""
+    merged = compact_batches(spark, path)
+    log.info("merged the files of %d batches of %s", merged, path)
+    return drop_null_fields(read_batches(spark, path), keep=AGGREGATE_COLUMNS)
+
+
 def transform_table(spark: SparkSession, database: str, table: str, dst: str) -> DataFrame:
     """The transform job over the raw table registered as ``database.table``."""
     return transform(read_table(spark, database, table), dst)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions.parse import DECIMAL_NUMBER, WHOLE_NUMBER
+from tributary.functions.parse import DECIMAL_NUMBER, WHOLE_NUMBER, trimmed
 from tributary.operators.cleanse import quote
-from tributary.sources.files import read_csv
+from tributary.sources.files import matching_paths, read_csv
 
 CRAWL_SCHEMA = "position int, column_name string, data_type string, is_partition boolean"
 
@@ -23,7 +23,7 @@ def _csv_types(df: DataFrame) -> list[str]:
     """
     tests = []
     for i, c in enumerate(df.columns):
-        t = F.trim(F.col(quote(c)))
+        t = trimmed(F.col(quote(c)).cast("string"))
         present = t.isNotNull() & (t != "")
         tests += [
             F.count_if(present).alias(f"n{i}"),
@@ -48,33 +48,35 @@ def _csv_types(df: DataFrame) -> list[str]:
     return out
 
 
-def crawl_schema(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+def crawl_schema(spark: SparkSession, path: str, fmt: str = "csv", **options: Any) -> DataFrame:
     """Infer column names and types of the files under ``path``, as a crawler does.
 
     CSV is read as text and typed by pattern (see ``_csv_types``), names
-    lower-cased; JSON and Parquet use Spark's own inference. Returns rows of
-    (position, column_name, data_type, is_partition).
+    lower-cased; JSON and Parquet use Spark's own inference. The keys of
+    ``key=value`` folders are columns too, after those of the files. Returns rows
+    of (position, column_name, data_type, is_partition).
     """
+    def read(**more: Any) -> DataFrame:
+        if fmt == "csv":
+            return read_csv(spark, path, **options, **more)
+        return spark.read.format(fmt).options(**options, **more).load(path)
+
+    partitions = folder_keys(spark, path)
+    raw = read() if partitions else read(recursiveFileLookup="true")
     if fmt == "csv":
-        raw = read_csv(spark, path, recursiveFileLookup="true")
-        names = [c.lower() for c in raw.columns]
-        types = _csv_types(raw)
-        partitions: set[str] = set()
+        names, types = [c.lower() for c in raw.columns], _csv_types(raw)
     else:
-        raw = spark.read.format(fmt).load(path)
-        names = raw.columns
-        types = [f.dataType.simpleString() for f in raw.schema.fields]
-        partitions = set(_partition_columns(raw))
-    rows = [(i + 1, n, t, n in partitions) for i, (n, t) in enumerate(zip(names, types))]
+        names, types = raw.columns, [f.dataType.simpleString() for f in raw.schema.fields]
+    rows = [(i + 1, n, t, raw.columns[i] in partitions) for i, (n, t) in enumerate(zip(names, types))]
     return spark.createDataFrame(rows, CRAWL_SCHEMA)
 
 
-def _partition_columns(df: DataFrame) -> list[str]:
-    try:
-        spec = df._jdf.queryExecution().analyzed().toString()
-    except Exception:
-        return []
-    return [c for c in df.columns if f"{c}=" in spec]
+def folder_keys(spark: SparkSession, path: str) -> list[str]:
+    """The keys of the ``key=value`` folders below ``path``, outermost first."""
+    keys: list[str] = []
+    while found := matching_paths(spark, "/".join([path.rstrip("/"), *(f"{k}=*" for k in keys), "[!_.]*=*"])):
+        keys.append(found[0].rsplit("/", 1)[1].split("=", 1)[0])
+    return keys
 
 
 def schema_from_crawl(crawl: DataFrame) -> T.StructType:
@@ -105,17 +107,24 @@ def register_table(
     """Create or update an external table over files at ``path``; return its name.
 
     The table name defaults to the last path segment (``data/raw/green`` is
-    ``green``). A partitioned table has its partitions recovered, since it
-    would otherwise read no rows.
+    ``green``). A partitioned table is partitioned by the keys of its ``key=value``
+    folders and has its partitions recovered, since it would otherwise read no
+    rows; registering it again adds new folders.
     """
     name = f"{quote(database)}.{quote(table or path.rstrip('/').rsplit('/', 1)[-1])}"
+    plain = name.replace("`", "")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(
-        name.replace("`", ""), path=path, source=fmt, schema=schema, **dict(options or {})
-    )
+    if partitioned and schema is not None:
+        literal = lambda text: "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
+        columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+        settings = ", ".join(f"{literal(k)} = {literal(v)}" for k, v in (options or {}).items())
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} {f'OPTIONS ({settings})' if settings else ''} "
+                  f"PARTITIONED BY ({', '.join(map(quote, folder_keys(spark, path)))}) LOCATION {literal(path)}")
+    else:
+        spark.catalog.createTable(plain, path=path, source=fmt, schema=schema, **dict(options or {}))
     if partitioned:
-        spark.catalog.recoverPartitions(name.replace("`", ""))
-    return name.replace("`", "")
+        spark.catalog.recoverPartitions(plain)
+    return plain
 
 
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:

@@ -97,10 +97,14 @@ def read_matching(
     return reader.load(root)
 
 
-def files_exist(spark: SparkSession, glob: str) -> bool:
-    """Whether any file matches ``glob`` (a path pattern, directories included)."""
+def matching_paths(spark: SparkSession, glob: str) -> list[str]:
+    """Files and folders that match ``glob``, a path pattern."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(glob)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(hadoop_path)
-    return found is not None and len(found) > 0
+    return [str(found.getPath()) for found in fs.globStatus(hadoop_path) or []]
+
+
+def files_exist(spark: SparkSession, glob: str) -> bool:
+    """Whether any file matches ``glob`` (a path pattern, directories included)."""
+    return bool(matching_paths(spark, glob))
