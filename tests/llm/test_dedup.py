@@ -42,6 +42,13 @@ def test_one_row_of_each_text_stays_as_it_was(spark, tmp_dir):
     assert exact_dedup.drop_copies(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_with_a_map_are_dropped(spark, tmp_dir):
+    rows = [(1, "same", {"a": 1}), (1, "same", {"a": 2}), (2, "same", None), (3, "other", {})]
+    spark.createDataFrame(rows, "doc_id long, text string, extra map<string,int>").write.parquet(f"{tmp_dir}/docs")
+    left = exact_dedup.drop_copies(spark.read.parquet(f"{tmp_dir}/docs")).collect()
+    assert sorted(r["doc_id"] for r in left) == [1, 3]
+
+
 def test_fingerprint_follows_its_definition():
     def slow(text, words):
         found = text.encode().lower().split()

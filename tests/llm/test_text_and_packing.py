@@ -1,5 +1,6 @@
 """Page texts, mixtures, packed sequences and the whole pipeline."""
 
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -32,6 +33,16 @@ PAGES = {
         f"<body><div><section><p>{'Long, text. ' * 40}</section><section><p>Short one.</section><h3>More</h3><ul><li>item</ul>"
         "<table><tr><td>cell</table><blockquote>Quoted.</blockquote><ul><li><a href=/>Other page</a></ul></div><div class=site-footer>foot</div>",
         "\n".join([("Long, text. " * 40).strip(), "Short one.", "More", "item", "cell", "Quoted."])),
+    "anchor that never ends": ("<a name=top><article><h1>Title</h1><p>First, some text.<p>Second one.</article>", "Title\nFirst, some text.\nSecond one."),
+    "link that never ends": ("<article><p>See <a href=/>this page<p>Some more text, not linked at all.<p>And more.</article>",
+                             "See this page\nSome more text, not linked at all.\nAnd more."),
+    "ids made from headings": ("<article><p>Text.<section id='discussion'><h2 id=search>Search</h2><p>We, the authors, think.</section>"
+                               "<h2 id='menu'>Menu</h2><p>Soup and <span id=related>related</span> dishes.</article>",
+                               "Text.\nSearch\nWe, the authors, think.\nMenu\nSoup and related dishes."),
+    "adverts and comments by other names": (
+        "<article><p>Text <a class='ad' href=/>buy this</a> goes on.</p>" + "".join(
+            f"<div class='{name}'><p>Not, a part, of the article.</div>" for name in
+            ("ad-slot", "google-ads", "post-comments", "user-comments", "newsletter-signup", "share-this")) + "<p>End.</article>", "Text goes on.\nEnd."),
     "empty": ("", ""), "null": (None, ""), "only a menu": ("<nav><a>x</a></nav>", ""), "bare text": ("just text < 5", "just text < 5"),
 }
 
@@ -42,6 +53,13 @@ def test_main_text(name):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("part", ["<span class=ad>text ", "<a href=/>text ", "<div>text ", "<p>text ", "<b class=ad>x</b> <i>text "])
+def test_very_long_pages_take_seconds(part):
+    started = time.perf_counter()
+    assert html_text.main_text("<article>" + part * 100_000).count("text") == 100_000
+    assert time.perf_counter() - started < 60
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, None, PAGES["template"][0], 0), (1, None, PAGES["template"][0], 0), (2, "u", None, 0)],
                                   "page_id long, url string, html string, text int")

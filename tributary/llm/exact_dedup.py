@@ -107,7 +107,9 @@ def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     kept = marked.join(winners, [sha, key], "left_semi")
     repeats = digests.groupBy("id_key", "sha").count().where("count > 1")
     if not repeats.isEmpty():
-        first = F.row_number().over(Window.partitionBy(sha, key).orderBy(F.xxhash64(*docs.columns)))
+        # maps can't be hashed as they are
+        whole = [F.to_json(F.struct(c)) if "map<" in kind else F.col(c) for c, kind in docs.dtypes]
+        first = F.row_number().over(Window.partitionBy(sha, key).orderBy(F.xxhash64(*whole)))
         kept = kept.withColumn(nth, first).where(F.col(nth) == 1).drop(nth)
     return kept.drop(sha, key)
 

@@ -34,13 +34,15 @@ NOISE_WORDS = {"ad", "ads", "adv", "advert", "adverts", "advertisement", "advert
                "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor",
                "sponsored", "subscribe", "toolbar", "widget"}
 #: The same with a word for their place or kind: "site-footer" and "comment-list", but not "has-sidebar".
-NOISE_NAME = re.compile(rf"""(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|cookie|social|banner)-)?
+NOISE_NAME = re.compile(rf"""(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|cookie|social|banner|article|post|
+                             user|reader|google|email)-)?
                              (?:{"|".join(sorted(NOISE_WORDS))})
                              (?:-(?:area|bar|banner|block|box|buttons|container|form|inner|left|links|list|media|menu|notice|
-                             articles|posts|right|section|top|bottom|unit|widget|wrap|wrapper|\d+))?""", re.X)
+                             articles|posts|right|section|signup|slot|this|thread|top|bottom|unit|us|widget|wrap|wrapper|\d+))?""", re.X)
 HEADER_NAME = re.compile(r"(?:(?:site|page|main|global|top)-)?header")
 #: Discussions are often longer than the article they are about.
 DISCUSSION = re.compile(r"comment|discuss|disqus|repl|respond", re.I)
+COMMENTS = re.compile(r"comment|disqus|repl|respond", re.I)
 ARTICLE = ("article", "main")
 #: Elements that start a new text block.
 BLOCKS = {"address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset",
@@ -53,7 +55,12 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z) | <(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)> | <[!?/][^>]*(?:>|\Z)
                         | <[a-zA-Z][^>]*(?:>|\Z)""", re.S | re.X)
-MARKS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+MARKS = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+ANCHOR = re.compile(r"<(/?)a(?=[\s>])", re.I)
+LINK = re.compile(r"(?:^|\s)href\s*=", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements nested deeper count as siblings, as in browsers.
+MAX_DEPTH = 500
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.I)
 
 
@@ -64,6 +71,7 @@ class Element:
     attributes: str = ""
     marked: bool = False
     textless: bool = False
+    depth: int = 0
 
     def path(self) -> Iterator[Element]:
         """The element and all around it."""
@@ -85,7 +93,12 @@ class Block:
 
 
 def _is_marked(tag: str, attributes: str, parent: Element) -> bool:
-    """Whether the tag or a whole class, id or role names something other than article text."""
+    """Whether the tag or a whole class, id or role names something other than article text.
+
+    An id is often made from the heading of a passage, such as "search" or
+    "discussion". It therefore counts only on plain containers, and on a section only
+    if it names comments.
+    """
     if tag in NOISE_TAGS:
         return True
     if tag == "header" and not any(e.tag in ARTICLE for e in parent.path()):
@@ -93,21 +106,25 @@ def _is_marked(tag: str, attributes: str, parent: Element) -> bool:
     if not attributes or tag in ("html", "body", *ARTICLE):
         return False
     names = {re.sub(r"[-_]+", "-", re.sub(r"([a-z])([A-Z])", r"\1-\2", name)).lower()
-             for value in MARKS.findall(attributes) for name in value.strip("\"'").split()}
+             for kind, value in MARKS.findall(attributes) for name in value.strip("\"'").split()
+             if kind.lower() != "id" or tag in BLOCKS - HEADINGS - {"section"} or tag == "section" and COMMENTS.match(name)}
     return (any(NOISE_NAME.fullmatch(n) for n in names) or bool(HIDDEN.search(attributes))
             or any(HEADER_NAME.fullmatch(n) for n in names) and not any(e.tag in ARTICLE for e in parent.path()))
 
 
-def _inline_end(html: str, tag: str, at: int) -> int:
-    """Where the inline element that starts before ``at`` ends; ``at`` itself if it holds an article or never ends."""
-    depth = 1
-    for found in re.compile(rf"<(/?)(?:{re.escape(tag)}|(article|main))(?=[\s/>])[^>]*>", re.I).finditer(html, at):
-        if found[2]:
-            return at
-        depth += -1 if found[1] else 1
-        if not depth:
-            return found.end()
-    return at
+def _element_ends(html: str) -> dict[int, int]:
+    """Where the elements end whose tags end at the keys; those that hold an article or never end are left out."""
+    ends: dict[int, int] = {}
+    open_: dict[str, list[int]] = {}
+    for found in MARKUP.finditer(html):
+        tag = (found[2] or "").lower()
+        if tag in ARTICLE:
+            open_.clear()
+        elif tag and not found[1]:
+            open_.setdefault(tag, []).append(found.end())
+        elif tag and open_.get(tag):
+            ends[open_[tag].pop()] = found.end()
+    return ends
 
 
 def main_text(html: str | None) -> str:
@@ -116,7 +133,8 @@ def main_text(html: str | None) -> str:
     here = Element("", None)
     blocks: list[Block] = []
     parts: list[str] = []
-    linked, in_link, in_code = 0, False, False
+    linked, in_link, open_link, in_code = 0, False, False, False
+    ends: dict[int, int] | None = None
 
     def end_block() -> None:
         nonlocal linked
@@ -150,8 +168,15 @@ def main_text(html: str | None) -> str:
         if tag in RAW and not found[1]:
             end = re.compile(rf"</{tag}[^>]*(?:>|\Z)", re.I).search(html, at)
             at = end.end() if end else len(html)
+        elif (tag and not found[1] and tag not in VOID | BLOCKS and found[3] and not in_code and here.tag != "pre"
+              and _is_marked(tag, found[3], here)):
+            ends = _element_ends(html) if ends is None else ends
+            at = ends.get(at, at)  # behind an inline notice or advert
         elif tag == "a":
-            in_link = not found[1]
+            in_link = not found[1] and bool(LINK.search(found[3] or ""))
+            if in_link:  # one that isn't closed before the next link ends with its block
+                after = ANCHOR.search(html, at)
+                open_link = not after or not after[1]
         elif tag == "code":
             in_code = not found[1]
         elif tag == "br":
@@ -159,6 +184,7 @@ def main_text(html: str | None) -> str:
         elif tag in BLOCKS:
             end_block()
             in_code = False
+            in_link = in_link and not open_link
             if found[1]:
                 close({tag}, set())
             else:
@@ -167,10 +193,8 @@ def main_text(html: str | None) -> str:
                     close(*ENDS[tag])
                 if tag not in VOID:
                     attributes = found[3] or ""
-                    here = Element(tag, here, attributes, _is_marked(tag, attributes, here), here.textless or tag in TEXTLESS)
-        elif (tag and not found[1] and tag not in VOID and found[3] and not in_code and here.tag != "pre"
-              and _is_marked(tag, found[3], here)):
-            at = _inline_end(html, tag, at)  # an inline notice or advert
+                    parent = here if here.depth < MAX_DEPTH or not here.parent else here.parent
+                    here = Element(tag, parent, attributes, _is_marked(tag, attributes, parent), here.textless or tag in TEXTLESS, parent.depth + 1)
     end_block()
     return "\n".join(b.text for b in _article(blocks))
 
@@ -232,7 +256,8 @@ def extract(pages: DataFrame) -> DataFrame:
 
     White space inside a block becomes one space, blocks are joined by a line
     break. Pages without html or without an article have an empty text. Rows
-    are read one by one, repeated ones too; other columns are ignored.
+    are read one by one, repeated ones too; other columns are ignored. Very long
+    pages are read whole, in time that grows with their length.
     """
     @F.pandas_udf("string")
     def text_of(html: pd.Series) -> pd.Series:

@@ -96,7 +96,8 @@ def judge_documents(docs: DataFrame, host: str = "source", limit: float = HOST_L
     counted = docs.select("doc_id", F.col(host).cast("string").alias("host"), text_counts(F.col("text")).alias("c"))
     judged = stored(counted.select("doc_id", "host", "c.*").withColumns(
         {"base_failed": base_failed(), "failed": rule_failed()}), "judged")
-    hosts = host_verdicts(judged, limit).withColumnRenamed("host", "judged_host")
+    # stored first, so that adaptive execution can split the join where one host has very many documents
+    hosts = stored(host_verdicts(judged, limit), "host-verdicts").withColumnRenamed("host", "judged_host")
     return (judged.join(hosts, judged["host"].eqNullSafe(hosts["judged_host"]))
             .select("doc_id", *COUNTS, "base_failed", "host_rate", (~F.col("base_failed") & F.col("host_passes")).alias("kept")))
 
