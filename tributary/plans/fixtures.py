@@ -13,6 +13,7 @@ aggregates and windows over one fixture's (or one team's) snapshots.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 
@@ -533,6 +534,27 @@ def fixtures_export(spark: SparkSession, folder: str) -> DataFrame:
     return export_fixtures(spark, responses(spark, folder), lake)
 
 
+def extract_pages(spark: SparkSession, requests: DataFrame, lake: Lake, source: str = "paged_api", **options: str) -> DataFrame:
+    """All fixtures of a table of (league, season) requests, from an API that answers in pages.
+
+    ``source`` is a registered data source like ``PagedApi``. Pages are kept as they
+    came in the raw zone and parsed from there. ``index`` is a record's place in
+    its whole list, from 0.
+    """
+    wanted = [r.asDict() for r in requests.select("league", "season").distinct().sort("league", "season").collect()]
+    raw = lake.path("raw", "fixture_pages")
+    write_parquet(spark.read.format(source).options(requests=json.dumps(wanted), **options).load(), raw)
+    pages = read_parquet(spark, raw).select(
+        *(F.col("request")[c].cast("bigint").alias(c) for c in ("league", "season")), "page",
+        F.from_json("body", BODY_SCHEMA)["response"].alias("records"))
+    earlier = Window.partitionBy("league", "season").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = pages.select("league", "season", "page", F.size("records").alias("n")).withColumn("start", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    rows = pages.join(sizes.drop("n"), ["league", "season", "page"]).select("league", "season", "page", "start", F.posexplode("records").alias("at", "r"))
+    return rows.select("league", "season", (F.col("start") + F.col("at")).alias("index"), "page", F.col("r.fixture.id").alias("fixture_id"),
+                       F.col("r.fixture.date").alias("fixture_date"), F.col("r.teams.home.name").alias("home_team"),
+                       F.col("r.teams.away.name").alias("away_team"))
+
+
 def run(spark: SparkSession, requests: DataFrame, url: str, lake: Lake,
         headers: dict[str, str] | None = None, transport=None) -> DataFrame:
     """The fixtures pipeline: fetch each (league, season) request on the executors, keep

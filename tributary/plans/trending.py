@@ -573,6 +573,38 @@ def video_unmatched_categories(spark: SparkSession, folder: str) -> DataFrame:
                  .alias("unmatched_ids")))
 
 
+#: Estimates of distinct videos are within about 1 % (one standard error).
+REACH_SKETCH = 14
+REACH_DAYS = 28
+
+
+def add_reach(rows: DataFrame, path: str) -> None:
+    """Add a sketch of the distinct videos of each region and day in ``rows`` to those at ``path``.
+
+    Sketches are merged when they are read, and a video counts once however
+    often it was added, so a day can come in parts and again.
+    """
+    day = iso_date("trending_date")
+    sketches = (rows.select("region", day.alias("trending_date"), "video_id").where("trending_date IS NOT NULL")
+                .groupBy("region", "trending_date").agg(F.hll_sketch_agg("video_id", F.lit(REACH_SKETCH)).alias("videos")))
+    write_parquet(sketches, path, mode="append")
+
+
+def read_reach(spark: SparkSession, path: str, days: int = REACH_DAYS) -> DataFrame:
+    """Distinct trending videos per region over the ``days`` days up to each day, from the sketches alone."""
+    daily = (read_parquet(spark, path).groupBy("region", "trending_date").agg(F.hll_union_agg("videos").alias("videos"))
+             .withColumn("day", F.unix_date("trending_date")))
+    recent = Window.partitionBy("region").orderBy("day").rangeBetween(1 - days, 0)  # one row a day
+    return daily.select("region", "trending_date", F.hll_sketch_estimate(F.hll_union_agg("videos").over(recent)).cast("double").alias(f"videos_{days}d"))
+
+
+def video_reach_28day(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct trending videos per region over the last 28 days, from stored daily sketches."""
+    path = Lake.for_run(spark, "video-reach").path("analytics", "video_reach")
+    add_reach(read_table_file(spark, folder, "video_stats"), path)
+    return read_reach(spark, path)
+
+
 def category_title_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Titles that two or more category ids share within a region's current list."""
     cats = cleanse_categories(read_table_file(spark, folder, "category_documents"))

@@ -65,7 +65,8 @@ def fetch_json(
                            + [FETCH_SCHEMA])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        # a few requests at a time, so that few bodies are held
+        for batch in (some.iloc[i:i + 8] for some in batches for i in range(0, len(some), 8)):
             rows = []
             for rec in batch.to_dict("records"):
                 params = {c: str(rec[c]) for c in param_columns}
