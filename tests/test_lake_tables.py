@@ -3,6 +3,8 @@
 import datetime
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tributary.plans import trending, trip_quality
 from tributary.lake import Lake
 from tributary.sinks.batches import compact_batches, merged_batches, read_batches
 from tributary.sources.catalog import crawl_schema
+from tributary.sources.deliveries import read_deliveries, take_deliveries
 
 
 @pytest.mark.parametrize("fmt", ["csv", "parquet"])
@@ -106,3 +109,23 @@ def test_files_of_one_landing_day_are_merged_one_by_one(spark, tmp_dir):
 def test_columns_used_late_are_kept(spark):
     rows = spark.range(5000).select("id", F.when(F.col("id") == 4999, 1).alias("late"), F.lit(None).cast("int").alias("never"))
     assert drop_null_fields(rows).columns == ["id", "late"]
+
+
+def test_replaced_files_replace_their_own_rows(spark, tmp_dir):
+    def land(name, *ids):
+        pq.write_table(pa.table({"id": pa.array(ids, pa.int64())}), f"{tmp_dir}/{name}.parquet")
+
+    def take():
+        return take_deliveries(spark, f"{tmp_dir}/*.parquet", f"{tmp_dir}/table", lambda files: spark.read.parquet(*files).select("id", "_metadata"))
+
+    table = lambda: sorted(r["id"] for r in read_deliveries(spark, f"{tmp_dir}/table").collect())
+    land("a", 1, 2, 2)
+    land("b", 3)
+    land("c", 4)
+    assert take() == 3 and take() == 0 and table() == [1, 2, 2, 3, 4]
+    land("a", 5, 6, 6, 7)
+    land("b")  # now without rows
+    # a run that stopped before it listed its files
+    spark.range(3).withColumn("file", F.lit(f"{tmp_dir}/a.parquet")).write.parquet(f"{tmp_dir}/table/delivery=2")
+    assert table() == [1, 2, 2, 3, 4]
+    assert take() == 2 and take() == 0 and table() == [4, 5, 6, 6, 7]

@@ -25,6 +25,7 @@ from tributary.functions.parse import text_to_long
 from tributary.lake import Lake
 from tributary.operators.analytics import with_position
 from tributary.operators.cleanse import rename_columns, resolve_choice
+from tributary.operators.json_types import field_path, field_types
 from tributary.operators.nested import flatten, unwrap
 from tributary.sinks.files import write_csv, write_parquet
 from tributary.sinks.state import merge_state, next_version, part_of, read_state, versions
@@ -534,6 +535,13 @@ def fixtures_export(spark: SparkSession, folder: str) -> DataFrame:
     return export_fixtures(spark, responses(spark, folder), lake)
 
 
+def fixture_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that the fixture API has returned, with its JSON types and when each was seen."""
+    found = field_types(responses(spark, folder).where("http_status = 200"), "body", "requested_at")
+    return found.select(field_path(F.col("keys")).alias("path"), "json_type", "value_count", F.col("document_count").alias("response_count"),
+                        "first_seen_at", "last_seen_at")
+
+
 def extract_pages(spark: SparkSession, requests: DataFrame, lake: Lake, source: str = "paged_api", **options: str) -> DataFrame:
     """All fixtures of a table of (league, season) requests, from an API that answers in pages.
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions.parse import text_to_double, text_to_long, trimmed, wallclock_timestamp
+from tributary.functions.parse import text_to, text_to_double, text_to_long, trimmed, wallclock_timestamp
 from tributary.lake import Lake
 from tributary.operators.analytics import drop_copies, exact_parts, exact_sum, top_ranked
 from tributary.operators.cleanse import apply_mapping, drop_null_fields, drop_null_rows, resolve_choice
@@ -31,6 +31,7 @@ from tributary.sinks.files import load_table, write_parquet, write_table
 from tributary.sources.catalog import (
     crawl_schema, ensure_database, ensure_table, read_table, register_table, schema_from_crawl,
 )
+from tributary.sources.deliveries import read_deliveries, take_deliveries
 from tributary.sources.files import files_exist, read_parquet, read_table_file
 
 log = logging.getLogger("tributary.trips")
@@ -129,6 +130,20 @@ def transform(raw: DataFrame, dst: str) -> DataFrame:
     return read_parquet(raw.sparkSession, dst)
 
 
+def take_trip_files(spark: SparkSession, glob: str, table: str) -> DataFrame:
+    """Bring new and replaced files of green trip lines into ``table``; returns the whole table.
+
+    A file that was corrected under its old name replaces its own rows and no others.
+    """
+    def typed(files: list[str]) -> DataFrame:
+        lines = read_parquet(spark, files).select("*", "_metadata")
+        mapped = [text_to(F.col(c), TRIP_TYPES[c]).alias(c) for c in TRIP_FIELDS]
+        return lines.select("source_file", *mapped, "_metadata")
+
+    log.info("took %d files into %s", take_deliveries(spark, glob, table, typed), table)
+    return drop_null_fields(read_deliveries(spark, table), keep=["source_file", *AGGREGATE_COLUMNS])
+
+
 def compact_trips(spark: SparkSession, path: str) -> DataFrame:
     """Merge the small files that batch-by-batch loading left in the typed trips at ``path``; returns the whole table."""
     merged = compact_batches(spark, path)
