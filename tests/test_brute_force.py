@@ -156,7 +156,7 @@ def test_latest_stats_merged_file_by_file_equals_one_batch(spark, data_dir):
     state = None
     for name in files + files[:2]:
         part = trending.latest_stats_parts(rows.where(F.col("source_file") == name))
-        state = trending.merge_latest_stats(state, part)
+        state = trending.merge_latest_stats(state.union(part) if state else part)
         state = spark.createDataFrame(state.collect(), state.schema)
     merged = sorted(tuple(r) for r in trending.latest_stats_view(state).collect())
     batch = sorted(tuple(r) for r in trending.video_latest_stats(spark, folder).collect())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tributary.operators.cleanse import drop_null_fields
 from tributary.plans import trending, trip_quality
 from tributary.lake import Lake
-from tributary.sinks.batches import compact_batches, merged_batches, read_batches
+from tributary.sinks.batches import add_batch, compact_batches, merged_batches, read_batches, read_latest
 from tributary.sources.catalog import crawl_schema
 from tributary.sources.deliveries import read_deliveries, take_deliveries
 
@@ -129,3 +129,15 @@ def test_replaced_files_replace_their_own_rows(spark, tmp_dir):
     spark.range(3).withColumn("file", F.lit(f"{tmp_dir}/a.parquet")).write.parquet(f"{tmp_dir}/table/delivery=2")
     assert table() == [1, 2, 2, 3, 4]
     assert take() == 2 and take() == 0 and table() == [4, 5, 6, 6, 7]
+
+
+def test_the_last_batch_of_a_group_counts(spark, tmp_dir):
+    schema = "k string, n int"
+    frame = lambda *rows: spark.createDataFrame(list(rows), schema)
+    table = lambda: sorted(map(tuple, read_latest(spark, tmp_dir, ["k"], frame().schema).collect()))
+    assert table() == []
+    assert add_batch(frame(("a", 1), ("a", 2), ("b", 3)), tmp_dir) == 0 and add_batch(frame(("a", 5)), tmp_dir) == 1
+    os.remove(f"{tmp_dir}/batch=1/_SUCCESS")  # as if it had stopped halfway
+    assert table() == [("a", 1), ("a", 2), ("b", 3)]
+    assert add_batch(frame(("a", 6)), tmp_dir) == 1
+    assert table() == [("a", 6), ("b", 3)]

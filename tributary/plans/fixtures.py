@@ -27,8 +27,8 @@ from tributary.operators.analytics import with_position
 from tributary.operators.cleanse import rename_columns, resolve_choice
 from tributary.operators.json_types import field_path, field_types
 from tributary.operators.nested import flatten, unwrap
+from tributary.sinks.batches import add_batch, complete_batches, read_latest, read_parts
 from tributary.sinks.files import write_csv, write_parquet
-from tributary.sinks.state import merge_state, next_version, part_of, read_state, versions
 from tributary.sources.api import fetch_json
 from tributary.sources.catalog import ensure_database
 from tributary.session import cut_lineage
@@ -154,22 +154,14 @@ def latest_parts(resp: DataFrame) -> DataFrame:
                  F.count_distinct("request_id").alias("responses")))
 
 
-def fixture_block() -> Column:
-    """The part of a stored table that holds a fixture; neighbouring ids share one."""
-    return part_of(F.floor(F.col("fixture_id") / 512))
+def merge_latest(parts: DataFrame) -> DataFrame:
+    """Merge the per-fixture parts of any number of batches.
 
-
-def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch's per-fixture parts into the stored parts.
-
-    The later of the two states wins by (requested_at, request_id, element), so
-    a response older than the stored state changes nothing; seen ranges widen
-    and response counts add (batches hold responses not merged before).
+    The later state wins by (requested_at, request_id, element), so a response
+    older than the stored state changes nothing; seen ranges widen and response
+    counts add (batches hold responses not merged before).
     """
-    if current is None:
-        return batch
-    both = current.unionByName(batch)
-    return (both.groupBy("fixture_id")
+    return (parts.groupBy("fixture_id")
             .agg(F.max_by("s", "latest").alias("s"), F.max("latest").alias("latest"),
                  F.min("first_seen_at").alias("first_seen_at"),
                  F.max("last_seen_at").alias("last_seen_at"),
@@ -191,24 +183,22 @@ def latest_fixtures(resp: DataFrame) -> DataFrame:
 
 def upsert_fixtures(spark: SparkSession, resp: DataFrame, lake: Lake, table_dir: str,
                     snapshot_table: str) -> DataFrame:
-    """Merge responses not merged before into the fixtures state; return the parts.
+    """Merge responses not merged before into the fixtures state; return the merged parts.
 
-    The ids of merged responses are kept beside each version of the state, and
-    the state, written last, makes both count. So a run that stops anywhere can
-    be repeated, and a repeated day changes nothing.
+    Each run adds a batch of per-fixture parts and then the ids of its
+    responses, which make the batch count. So a run that stops anywhere can be
+    repeated, a repeated day changes nothing, and nothing stored is rewritten.
     """
-    known = versions(spark, table_dir)
-    fresh, current, nxt = resp, None, 0
+    parts, requests = f"{table_dir}/parts", f"{table_dir}/requests"
+    done = complete_batches(spark, requests)
     ids = resp.select("request_id")
-    if known:
-        nxt = known[-1] + 1
-        current = read_parquet(spark, f"{table_dir}/v={known[-1]}")
-        seen = read_parquet(spark, f"{table_dir}/requests/v={known[-1]}")
-        fresh, ids = resp.join(seen, "request_id", "left_anti"), seen.union(ids).distinct()
-    write_parquet(ids, f"{table_dir}/requests/v={nxt}")
-    write_parquet(merge_latest(current, latest_parts(fresh)), f"{table_dir}/v={nxt}")
+    fresh = resp.join(read_parts(spark, requests, ids.schema, done), "request_id", "left_anti")
+    number = max(done, default=-1) + 1
+    found = latest_parts(fresh)
+    write_parquet(found, f"{parts}/batch={number}")
+    write_parquet(fresh.select("request_id"), f"{requests}/batch={number}")
     append_snapshots(spark, resp, snapshot_table, lake.path("raw", "fixture_snapshots"))
-    return read_parquet(spark, f"{table_dir}/v={nxt}")
+    return merge_latest(read_parts(spark, parts, found.schema, [*done, number]))
 
 
 def fixtures_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,14 +399,9 @@ def update_state_history(spark: SparkSession, resp: DataFrame, lake: Lake, snaps
     snapshots = append_snapshots(spark, resp, snapshot_table, lake.path("raw", "fixture_snapshots"))
     listed = (snapshots.join(resp.select("request_id"), "request_id", "left_semi")
               .where(F.col("fixture_id").isNotNull()).select("fixture_id").distinct())
-    schema = history_from_snapshots(snapshots).schema
-
-    def recompute(history: DataFrame, touched: DataFrame) -> DataFrame:
-        redone = history_from_snapshots(snapshots.join(touched, "fixture_id", "left_semi"))
-        return history.join(touched, "fixture_id", "left_anti").unionByName(redone)
-
-    merge_state(listed, table, fixture_block(), next_version(spark, table), recompute, schema)
-    return read_state(spark, table, schema)
+    history = history_from_snapshots(snapshots.join(listed, "fixture_id", "left_semi"))
+    add_batch(history, table)
+    return read_latest(spark, table, ["fixture_id"], history.schema)
 
 
 def fixture_state_history(spark: SparkSession, folder: str) -> DataFrame:

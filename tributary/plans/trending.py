@@ -26,8 +26,8 @@ from tributary.lake import Lake
 from tributary.session import cut_lineage
 from tributary.operators.analytics import drop_copies, join_dimension, rank_desc, summarize, top_ranked
 from tributary.operators.nested import flatten, unwrap
+from tributary.sinks.batches import add_batch, read_latest
 from tributary.sinks.files import write_parquet, write_table
-from tributary.sinks.state import merge_state, next_version, part_of, read_state
 from tributary.sources.catalog import crawl_schema, ensure_database, register_table, schema_from_crawl
 from tributary.sources.files import (
     files_exist, read_json_documents, read_matching, read_parquet, read_partitioned, read_table_file,
@@ -480,16 +480,14 @@ def latest_stats_parts(lines: DataFrame) -> DataFrame:
                  F.collect_set("trending_date").alias("dates")))
 
 
-def merge_latest_stats(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch's parts into the stored parts by (region, video_id).
+def merge_latest_stats(parts: DataFrame) -> DataFrame:
+    """Merge parts from any number of batches by (region, video_id).
 
-    The later line wins by (trending_date, source_file, line_number), whichever
-    side it is on; date sets are unioned (at most one entry per trending day),
-    so merging a file twice changes nothing.
+    The later line wins by (trending_date, source_file, line_number), in
+    whichever batch it came; date sets are unioned (at most one entry per
+    trending day), so merging a file twice changes nothing.
     """
-    if current is None:
-        return batch
-    return (current.unionByName(batch).groupBy("region", "video_id")
+    return (parts.groupBy("region", "video_id")
             .agg(F.max_by("f", "latest").alias("f"), F.max("latest").alias("latest"),
                  F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates")))
 
@@ -506,7 +504,7 @@ def latest_stats_view(parts: DataFrame) -> DataFrame:
 def video_latest_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Latest trending figures and trending span of each regional video."""
     lines = video_lines(spark, folder, ["region", "video_id", "trending_date", *LATEST_FIGURES])
-    return latest_stats_view(merge_latest_stats(None, latest_stats_parts(lines)))
+    return latest_stats_view(latest_stats_parts(lines))
 
 
 def video_top_views(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -665,7 +663,7 @@ def update_category_history(spark: SparkSession, docs: DataFrame, lake: Lake) ->
 
     Deliveries already stored aren't added again, and a region's history is
     rebuilt from its stored deliveries, so a repeated or interrupted run ends in
-    the same table. Regions without a new delivery keep their files.
+    the same table. Regions without a new delivery aren't touched.
     """
     received, table = lake.path("raw", "category_deliveries"), lake.path("cleansed", "category_history")
     docs = docs.select("file_name", "landed_at", "document")
@@ -675,15 +673,11 @@ def update_category_history(spark: SparkSession, docs: DataFrame, lake: Lake) ->
         fresh = docs.join(seen, ["file_name", "landed_at"], "left_anti")
     write_parquet(fresh, received, mode="append")
     regions = docs.select(region_of_category_file("file_name").alias("region")).distinct()
-    schema = category_history(docs).schema
-
-    def rebuild(history: DataFrame, touched: DataFrame) -> DataFrame:
-        deliveries = read_parquet(spark, received)
-        part = deliveries.join(touched, region_of_category_file("file_name") == touched["region"], "left_semi")
-        return history.join(touched, "region", "left_anti").unionByName(category_history(part))
-
-    merge_state(regions, table, part_of("region"), next_version(spark, table), rebuild, schema)
-    return read_state(spark, table, schema)
+    deliveries = read_parquet(spark, received)
+    touched = deliveries.join(regions, region_of_category_file("file_name") == regions["region"], "left_semi")
+    history = category_history(touched)
+    add_batch(history, table)
+    return read_latest(spark, table, ["region"], history.schema)
 
 
 def category_scd(spark: SparkSession, folder: str) -> DataFrame:
