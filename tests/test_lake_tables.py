@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tributary.operators.cleanse import drop_null_fields
 from tributary.plans import trending, trip_quality
 from tributary.lake import Lake
+from tributary.sinks.files import write_table
 from tributary.sinks.batches import add_batch, compact_batches, merged_batches, read_batches, read_latest
 from tributary.sources.catalog import crawl_schema
 from tributary.sources.deliveries import read_deliveries, take_deliveries
@@ -141,3 +142,15 @@ def test_the_last_batch_of_a_group_counts(spark, tmp_dir):
     assert table() == [("a", 1), ("a", 2), ("b", 3)]
     assert add_batch(frame(("a", 6)), tmp_dir) == 1
     assert table() == [("a", 6), ("b", 3)]
+
+
+def test_bucketed_tables_join_and_sum_without_a_shuffle(spark, tmp_dir):
+    spark.sql("CREATE DATABASE IF NOT EXISTS bucketed")
+    for name in ("trips", "zones"):
+        write_table(spark.range(500).selectExpr("id % 50 AS zone", "id AS n"), f"bucketed.{name}", f"{tmp_dir}/{name}", bucket_by=["zone"], buckets=4)
+    assert len([f for f in os.listdir(f"{tmp_dir}/trips") if f.endswith(".parquet")]) == 4
+    left, right = spark.table("bucketed.trips").hint("merge"), spark.table("bucketed.zones").groupBy("zone").count()
+    joined = left.join(right, "zone")
+    assert joined.count() == 500
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan

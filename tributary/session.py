@@ -22,7 +22,7 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         configured = tempfile.mkdtemp(prefix="tributary-")
     sc.setCheckpointDir(configured)
@@ -58,6 +58,12 @@ SCALE_CONF = {
 
 
 def apply_scale_conf(spark: SparkSession) -> None:
-    """Set ``SCALE_CONF`` on a session (runtime SQL settings only)."""
+    """Set ``SCALE_CONF`` on a session (runtime SQL settings only).
+
+    Aggregates start with at least two shuffle partitions a core, which adaptive
+    execution merges where they are small; it never splits those of an aggregate.
+    """
     for key, value in SCALE_CONF.items():
         spark.conf.set(key, value)
+    least = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(least))

@@ -34,9 +34,20 @@ def write_table(
     path: str,
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
+    bucket_by: Sequence[str] = (),
+    buckets: int = 64,
 ) -> None:
-    """Write Parquet at ``path`` and register it as catalog table ``name`` in one step."""
+    """Write Parquet at ``path`` and register it as catalog table ``name`` in one step.
+
+    With ``bucket_by`` rows are stored in ``buckets`` by these columns, so later sums by
+    them, and joins with a table bucketed alike, need no shuffle. Rows are dealt to
+    their buckets first, so that each bucket is one file.
+    """
+    if bucket_by:
+        df = df.repartition(buckets, *[F.col(quote(c)) for c in bucket_by])
     writer = df.write.mode(mode).format("parquet").option("path", path)
+    if bucket_by:
+        writer = writer.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
