@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tributary.operators.analytics import exact_sum, grouped_sum, join_dimension, rank_desc, top_ranked
+from tributary.operators.analytics import exact_sum, grouped_sum, join_dimension, join_skewed, rank_desc, top_ranked
 
 
 def brute_top(rows, k):
@@ -62,6 +62,24 @@ def test_join_dimension_broadcasts_only_small_sides(spark):
     assert big.count() == 1000
 
 
+def test_a_hot_key_is_spread_over_tasks(spark):
+    fact = spark.range(40_000).withColumn("k", F.when(F.col("id") % 10 < 3, 7).otherwise(F.col("id") % 5000))
+    dim = spark.range(4000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("twice")).union(spark.range(7, 8).selectExpr("id", "-1L"))
+    want = sorted(map(tuple, fact.join(dim, "k", "left").select("id", "k", "twice").collect()), key=str)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = join_skewed(fact, dim, ["k"], ["id"], "left")
+        assert sorted(map(tuple, joined.select("id", "k", "twice").collect()), key=str) == want
+        sizes = sorted(r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(sizes) == 8 and sizes[-1] <= 2 * sizes[4]
+
+
 def brute_rank(rows):
     """SQL rank() of score descending, NULLs last, within each group (NULL groups together)."""
     out = []

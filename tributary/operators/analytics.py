@@ -90,6 +90,26 @@ def join_dimension(
     return fact.join(side, on, how)
 
 
+def join_skewed(fact: DataFrame, dim: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a fact table to a dimension too large to broadcast, when few keys hold very many facts.
+
+    Facts of such a hot key are dealt by ``spread_by``, columns that tell them apart,
+    into pieces of a fraction of a task's share, and only the dimension rows of hot keys
+    are repeated, once for each piece. ``how`` is inner or left.
+    """
+    partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = [F.col(quote(k)) for k in keys]
+    counts = cut_lineage(fact.groupBy(*names).agg(F.count(F.lit(1)).alias("__n")))
+    piece = max((counts.agg(F.sum("__n")).first()[0] or 0) // (4 * partitions), 1)
+    hot = counts.where(F.col("__n") > piece).select(*names, F.ceil(F.col("__n") / piece).cast("int").alias("__pieces"))
+    hot = F.broadcast(hot)  # fewer than four rows a partition
+    pieces = F.coalesce("__pieces", F.lit(1))
+    spread = fact.join(hot, list(keys), "left").withColumn(
+        "__piece", F.pmod(F.xxhash64(*[F.col(quote(c)) for c in spread_by]), pieces).cast("int")).drop("__pieces")
+    repeated = dim.join(hot, list(keys), "left").withColumn("__piece", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("__pieces")
+    return spread.join(repeated, [*keys, "__piece"], how).drop("__piece")
+
+
 def grouped_sum(
     df: DataFrame,
     keys: Sequence[str],

@@ -23,7 +23,9 @@ from pyspark.sql import types as T
 
 from tributary.functions.parse import text_to, text_to_double, text_to_long, trimmed, wallclock_timestamp
 from tributary.lake import Lake
-from tributary.operators.analytics import drop_copies, exact_parts, exact_sum, top_ranked
+from tributary.operators.analytics import (
+    BROADCAST_LIMIT_BYTES, drop_copies, exact_parts, exact_sum, join_dimension, join_skewed, plan_size_bytes, top_ranked,
+)
 from tributary.operators.cleanse import apply_mapping, drop_null_fields, drop_null_rows, resolve_choice
 from tributary.session import cut_lineage
 from tributary.sinks.batches import compact_batches, read_batches
@@ -438,6 +440,18 @@ def trip_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("p")[1].alias("p90_minutes")))
 
 
+def trip_fare_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip's fare beside the median fare of its route, to find trips that cost too much or too little."""
+    fares = distinct_lines(raw_trips(spark, folder), pulocationid=num("pulocationid"), dolocationid=num("dolocationid"),
+                           fare_amount=num("fare_amount")).dropna()
+    route = ["pulocationid", "dolocationid"]
+    medians = cut_lineage(fares.groupBy(*route).agg(F.count(F.lit(1)).alias("route_trips"), F.median("fare_amount").alias("route_median_fare")))
+    small = (plan_size_bytes(medians) or BROADCAST_LIMIT_BYTES) < BROADCAST_LIMIT_BYTES
+    joined = join_dimension(fares, medians, route) if small else join_skewed(fares, medians, route, LINE_KEY)
+    return joined.select(*LINE_KEY, *route, "fare_amount", "route_trips", "route_median_fare",
+                         F.try_divide("fare_amount", "route_median_fare").alias("fare_ratio"))
+
+
 def trip_fare_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile fares per pickup location.
 
