@@ -95,59 +95,95 @@ def test_scores_are_normal_log_density_differences():
     assert np.allclose(model.score(x), 1 / (1 + np.exp(log[0] - log[1])))
 
 
-def test_masked_model_prefers_the_corpus_order_of_words(spark):
+def masked_model(docs):
+    counted = masked_lm.word_counts(docs)
+    words = masked_lm.frequent_words(counted)
+    return counted, words, masked_lm.learn(docs, words)
+
+
+def test_masked_model_prefers_the_corpus_order_of_words(spark, monkeypatch):
     rng = random.Random(2)
+    monkeypatch.setattr(masked_lm, "STEPS", 150)
     sentence = lambda: f"the {rng.choice(['cat', 'dog'])} of {rng.choice(['house', 'garden'])} is here"
     docs = [(i, " ".join(sentence() for _ in range(5))) for i in range(80)]
     shuffled = " ".join(rng.sample(docs[0][1].split(), len(docs[0][1].split())))
-    odd = [(900, None), (901, " "), (902, shuffled), (903, "unseen wörd")]
+    odd = [(900, None), (901, " "), (902, shuffled), (903, "unseen wörd"), (None, "the cat")]
     frame = spark.createDataFrame(docs + odd, "doc_id long, text string")
-    counted = masked_lm.word_counts(frame)
-    words = masked_lm.frequent_words(counted)
-    counts = masked_lm.window_counts(frame, words)
-    assert counts.sum() == sum(len((t or "").split()) for _, t in docs + odd)
-    network, totals = masked_lm.train(counts, steps=150), masked_lm.group_totals(counts)
-    got = {r["doc_id"]: r for r in masked_lm.score(frame, counted, words, totals, network).collect()}
+    counted, words, chances = masked_model(frame)
+    for counts in masked_lm.window_counts(frame, words):
+        assert counts.sum() == sum(len((t or "").split()) for _, t in docs + odd)
+    got = {r["doc_id"]: r for r in masked_lm.score(frame, counted, words, chances).collect()}
+    assert len(got) == len(docs + odd)
     assert got[902]["mean_log_prob"] < got[0]["mean_log_prob"] - 1
-    assert tuple(got[900])[1:] == tuple(got[901])[1:] == (0, 0.0, None)
-    logs = network.forward()[1]
-    tokens = [0, *words.look_up([b"the", b"cat", b"of"])[0], 0]
-    total = sum(logs[tokens[i - 1] * masked_lm.VOCABULARY + tokens[i + 1], tokens[i]] for i in range(1, 4))
-    one = masked_lm.score(spark.createDataFrame([(1, "the cat of")], "doc_id long, text string"), counted, words, totals, network).first()
-    assert one["log_likelihood"] == pytest.approx(total, rel=1e-5)
+    assert tuple(got[900])[1:] == tuple(got[901])[1:] == (0, 0.0, None) and got[None]["n_tokens"] == 2
     empty = frame.limit(0)
-    assert masked_lm.score(empty, masked_lm.word_counts(empty), words, totals, network).count() == 0
+    assert masked_lm.score(empty, masked_lm.word_counts(empty), words, chances).count() == 0
 
 
-def test_every_word_has_its_share_of_its_group(spark, monkeypatch):
+def test_every_word_has_its_own_chance_in_every_context(spark, monkeypatch):
+    """The scores are those of a plain version that goes word by word, with dictionaries."""
     rng = random.Random(4)
     vocabulary = [prose("xx", 1, rng) + str(i) for i in range(200)]
-    docs = [(i, " ".join(rng.choices(vocabulary, [200 - j for j in range(200)], k=120))) for i in range(60)]
-    docs += [docs[0], (900, "Été " * 3)]
+    text = lambda n: " ".join(rng.choices(vocabulary, [200 - j for j in range(200)], k=n))
+    docs = [(i, text(120)) for i in range(60)]
+    docs += [docs[0], (900, "Été " * 3), (902, text(50) + " " + docs[1][1] + " " + text(50)), (903, text(20_000))]
+    rare = docs[2][1].split()
+    i, j = [k for k, w in enumerate(rare) if vocabulary.index(w) > 150][:2]
+    rare[i], rare[j] = rare[j], rare[i]
     frame = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, n int")
     monkeypatch.setattr(masked_lm, "FREQUENT", 240)  # so that some grouped words are frequent and some are not
-    counted = masked_lm.word_counts(frame)
-    words = masked_lm.frequent_words(counted)
-    own = masked_lm.VOCABULARY - 1 - masked_lm.GROUPS
-    assert own < len(words.place) < 200
-    counts = masked_lm.window_counts(frame, words)
-    network = masked_lm.train(counts, steps=20)
-    logs = network.forward()[1]
-    unseen = (901, f"{vocabulary[0]} neverseen {vocabulary[199]}")
-    rows = spark.createDataFrame([*docs, unseen], "doc_id long, text string")
-    got = masked_lm.score(rows, counted, words, masked_lm.group_totals(counts), network).collect()
+    monkeypatch.setattr(masked_lm, "STEPS", 20)
+    monkeypatch.setattr(masked_lm, "MORE_STEPS", 10)
+    counted, words, chances = masked_model(frame)
+    assert masked_lm.VOCABULARY - 1 - masked_lm.GROUPS < len(words.place) < 200
+    unseen = [(901, f"{vocabulary[0]} neverseen {vocabulary[199]}"), (904, " ".join(rare))]
+    rows = [*docs, *unseen]
+    got = masked_lm.score(spark.createDataFrame(rows, "doc_id long, text string"), counted, words, chances).collect()
 
     seen = Counter(w for _, text in docs for w in text.lower().split())
-    token = {w: int(words.look_up([w.encode()])[0][0]) for w in [*seen, "neverseen"]}
-    sizes = Counter()
-    for w, n in seen.items():
-        sizes[token[w]] += n
+    token = {w: words.look_up([w.encode()])[0][:, 0].tolist() for w in [*seen, "neverseen"]}
+    assert len({tuple(t) for t in token.values()}) == len(token)
+    size = masked_lm.VOCABULARY
 
-    def likelihood(text):
+    def pieces(text):
         found = text.lower().split()
-        at = [0, *(token[w] for w in found), 0]
-        return sum(logs[at[i] * masked_lm.VOCABULARY + at[i + 2], at[i + 1]]
-                   + math.log(max(seen[w], 1) / max(sizes[token[w]], 1)) for i, w in enumerate(found))
+        starts = masked_lm.passages(words.look_up([w.encode() for w in found])[2])[0].tolist()
+        return [(a, tuple(found[a:b])) for a, b in zip(starts, [*starts[1:], len(found)], strict=True)]
+
+    places = Counter(piece for _, text in rows for _, piece in pieces(text) if len(piece) >= masked_lm.SHORTEST)
+
+    def likelihood(text):
+        found, total = text.lower().split(), 0.0
+        at = [[0] * masked_lm.VIEWS, *(token[w] for w in found), [0] * masked_lm.VIEWS]
+        for start, piece in pieces(text):
+            for i, w in enumerate(piece, start):
+                chance = np.mean([chances[((v * size + at[i][v]) * size + at[i + 2][v]) * size + at[i + 1][v]]
+                                  for v in range(masked_lm.VIEWS)], dtype=float)
+                if token[w][0] <= masked_lm.GROUPS and (places[piece] < 2 or w.encode() in words.place):
+                    chance *= max(seen[w], 1)
+                total += math.log((1 + chance) / 2 if places[piece] > 1 else chance)
+        return total
 
+    want = sorted((i, len(t.split()), likelihood(t)) for i, t in rows)
     assert sorted((r["doc_id"], r["n_tokens"], r["log_likelihood"]) for r in got) == [
-        (i, len(t.split()), pytest.approx(likelihood(t), rel=1e-4)) for i, t in sorted([*docs, unseen])]
+        (i, n, pytest.approx(x, rel=1e-4)) for i, n, x in want]
+    mean = {r["doc_id"]: r["mean_log_prob"] for r in got}
+    assert mean[0] > mean[3] + 1 and mean[902] > mean[3] + 0.5  # repeated texts and passages are recalled
+    assert mean[904] != mean[2]
+
+
+def test_masked_networks_give_every_context_a_distribution(spark):
+    """Over all words of the corpus the probabilities between two neighbours add up to 1."""
+    rng = random.Random(6)
+    vocabulary = [prose("yy", 2, rng).replace(" ", "") + str(i) for i in range(300)]
+    frame = spark.createDataFrame([(i, " ".join(rng.choices(vocabulary, k=200))) for i in range(40)], "doc_id long, text string")
+    counted, words, chances = masked_model(frame)
+    every = [r["word"].encode() for r in counted.collect()]
+    tokens, place, _ = words.look_up(every)
+    counts = np.where((place >= 0) & (place < masked_lm.VOCABULARY - 1 - masked_lm.GROUPS), 1, words.counts[place])
+    for left, right in [(0, 5), (7, 200), (250, 299)]:
+        total = 0.0
+        for view in range(masked_lm.VIEWS):
+            context = (view * masked_lm.VOCABULARY + tokens[view, left]) * masked_lm.VOCABULARY + tokens[view, right]
+            total += (chances[context * masked_lm.VOCABULARY + tokens[view]] * counts).sum() / masked_lm.VIEWS
+        assert total == pytest.approx(1, abs=0.05)  # the rest is for the edge of a text and for empty groups
