@@ -38,7 +38,7 @@ from tributary.llm.common import documents, stored
 ENDINGS = 16
 GROUPS = 2 * ENDINGS
 VOCABULARY = 128
-VIEWS = 4
+VIEWS = 3
 #: A word with at least one in so many of the corpus's words is looked up in memory.
 FREQUENT = 1 << 18
 HIDDEN = 32
@@ -204,31 +204,35 @@ def group_totals(counts: np.ndarray) -> np.ndarray:
     return np.maximum(totals, 1)
 
 
-def learn(docs: DataFrame, words: Words) -> np.ndarray:
-    """By window: the probability of the token between its neighbours, for one of the corpus's words of that token."""
-    first, chances = None, []
+def learn(docs: DataFrame, words: Words) -> list[tuple[Network, np.ndarray]]:
+    """For each view, a network trained on all of ``docs``, and its ``group_totals``."""
+    views: list[tuple[Network, np.ndarray]] = []
     for counts in window_counts(docs, words):
-        network = train(counts, MORE_STEPS if first else STEPS, first)
-        first = first or network
-        # no less than what keeps its logarithm finite
-        chances.append(np.maximum(network.forward()[1] / group_totals(counts), 1e-30).astype(np.float32).ravel())
-    return np.concatenate(chances)
+        network = train(counts, MORE_STEPS, views[0][0]) if views else train(counts, STEPS)
+        views.append((network, group_totals(counts)))
+    return views
+
+
+def window_chances(views: list[tuple[Network, np.ndarray]]) -> np.ndarray:
+    """By window: the probability of the token between its neighbours, for one of the corpus's words of that token."""
+    least = 1e-30  # keeps logarithms finite
+    return np.concatenate([np.maximum(network.forward()[1] / totals.astype(np.float32), least).ravel() for network, totals in views])
 
 
-def score(docs: DataFrame, counted: DataFrame, words: Words, chances: np.ndarray) -> DataFrame:
+def score(docs: DataFrame, counted: DataFrame, words: Words, views: list[tuple[Network, np.ndarray]]) -> DataFrame:
     """``docs`` (doc_id, text) as doc_id, n_tokens, log_likelihood and mean_log_prob.
 
-    ``counted`` is the corpus's ``word_counts``, ``chances`` what ``learn`` returns.
+    ``counted`` is the corpus's ``word_counts``, ``views`` what ``learn`` returns.
     A word that the corpus lacks counts as one that it has once. Passages are
     recalled from any other place in ``docs``, so repeated rows, which are scored
     one by one, recall each other. Texts without a word, null ones too, have a
     log-likelihood of 0 over 0 tokens and no mean. Very long texts are read whole.
     Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((words, chances))
+    shared = docs.sparkSession.sparkContext.broadcast((words, views))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent, model = shared.value
+        frequent, model = shared.value[0], window_chances(shared.value[1])
         counts = frequent.counts.copy()
         counts[:VOCABULARY - 1 - GROUPS] = 1  # these words are tokens of their own
         for batch in batches:
