@@ -125,7 +125,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def frequent_words(counted: DataFrame) -> Words:
     """The frequent words of ``word_counts``; ties go by the alphabet."""
     total = counted.agg(F.sum("n")).first()[0] or 0
-    top = sorted((-r["n"], r["word"].encode()) for r in counted.where(F.col("n") >= total / FREQUENT).collect())
+    found = counted.where(F.col("n") >= total / FREQUENT).toArrow()
+    top = sorted((-n, word.encode()) for word, n in zip(*(found[c].to_pylist() for c in ("word", "n")), strict=True))
     return Words({word: i for i, (_, word) in enumerate(top)}, np.array([-n for n, _ in top] + [1], np.float64))
 
 
@@ -145,7 +146,7 @@ def window_counts(docs: DataFrame, words: Words) -> Iterator[np.ndarray]:
     counted = stored(docs.select("text").mapInPandas(count, "view int, window int, n long")
                      .groupBy("view", "window").agg(F.sum("n").alias("n")), "windows")
     for view in range(VIEWS):
-        found = counted.where(F.col("view") == view).select("window", "n").toPandas()  # at most ``size`` rows, two million
+        found = counted.where(F.col("view") == view).select("window", "n").toArrow()  # at most ``size`` rows, two million
         counts = np.zeros(size, np.float32)
         counts[found["window"].to_numpy()] = found["n"]
         yield counts.reshape(VOCABULARY**2, VOCABULARY)
