@@ -1,5 +1,7 @@
 """A task's share of the rows stays the same when the trip table grows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,3 +38,18 @@ def test_a_larger_table_gives_more_tasks_not_larger_ones(spark, tmp_dir, job):
     rows = {n: [r["count"] for r in job(spark, trip_table(spark, f"{tmp_dir}/{n}", n)).collect()] for n in (4000, 16000)}
     assert {n: sum(counts) for n, counts in rows.items()} == {4000: 4000, 16000: 16000}
     assert max(rows[16000]) < 2 * max(rows[4000])
+
+
+def test_the_quality_report_shuffles_no_trip_text(spark, tmp_dir, capsys):
+    trip_quality.trip_quality_report(spark, trip_table(spark, tmp_dir, 1000)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not {"fields", *trips.TRIP_FIELDS} & {c.split("#")[0] for cols in shuffled for c in cols.split(", ")}
+
+
+def test_lines_repeat_only_if_every_field_is_equal(spark):
+    """Fields that give the same text when joined are still different; a null is no empty text."""
+    rest = [None] * (len(trips.TRIP_FIELDS) - 2)
+    pairs = [("1", "23"), ("12", "3"), (None, "123"), ("123", None), ("", "123"), ("1:2", "3"), ("1", "2:3"), ("-", None), (None, "-")]
+    rows = [("data/raw/green/a.csv", n, *p, *rest) for n, p in enumerate([*pairs, pairs[0], pairs[2]])]
+    raw = spark.createDataFrame(rows, ", ".join(["source_file string", "line_number bigint", *(f"{c} string" for c in trips.TRIP_FIELDS)]))
+    assert {r.rule: r.lines for r in trip_quality.quality_report(raw).collect()}["repeated_trip"] == 2
