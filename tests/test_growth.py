@@ -29,11 +29,15 @@ def by_task(df):
     return df.groupBy(F.spark_partition_id().alias("task")).count()
 
 
+def collapsed(spark, folder):
+    return by_task(trips._durations(spark, folder))
+
+
 def daily_totals(spark, folder):
     return by_task(trip_quality.file_daily_totals(trips.raw_trips(spark, folder)))
 
 
-@pytest.mark.parametrize("job", [daily_totals])
+@pytest.mark.parametrize("job", [collapsed, daily_totals])
 def test_a_larger_table_gives_more_tasks_not_larger_ones(spark, tmp_dir, job):
     rows = {n: [r["count"] for r in job(spark, trip_table(spark, f"{tmp_dir}/{n}", n)).collect()] for n in (4000, 16000)}
     assert {n: sum(counts) for n, counts in rows.items()} == {4000: 4000, 16000: 16000}
