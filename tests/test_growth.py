@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tributary.lake import Lake
 from tributary.operators import analytics
 from tributary.plans import trip_quality, trips
 
@@ -29,6 +30,10 @@ def by_task(df):
     return df.groupBy(F.spark_partition_id().alias("task")).count()
 
 
+def by_file(df):
+    return df.groupBy("_metadata.file_path").count()
+
+
 def collapsed(spark, folder):
     return by_task(trips._durations(spark, folder))
 
@@ -37,7 +42,13 @@ def daily_totals(spark, folder):
     return by_task(trip_quality.file_daily_totals(trips.raw_trips(spark, folder)))
 
 
-@pytest.mark.parametrize("job", [collapsed, daily_totals])
+def quarantine(spark, folder):
+    lake = Lake.for_run(spark, "growth")
+    trip_quality.split_quarantine(trips.raw_trips(spark, folder), lake)
+    return by_file(spark.read.parquet(lake.path("staging", "trip_lines")))
+
+
+@pytest.mark.parametrize("job", [collapsed, daily_totals, quarantine])
 def test_a_larger_table_gives_more_tasks_not_larger_ones(spark, tmp_dir, job):
     rows = {n: [r["count"] for r in job(spark, trip_table(spark, f"{tmp_dir}/{n}", n)).collect()] for n in (4000, 16000)}
     assert {n: sum(counts) for n, counts in rows.items()} == {4000: 4000, 16000: 16000}
