@@ -48,7 +48,11 @@ def quarantine(spark, folder):
     return by_file(spark.read.parquet(lake.path("staging", "trip_lines")))
 
 
-@pytest.mark.parametrize("job", [collapsed, daily_totals, quarantine])
+def distinct_trips(spark, folder):
+    return by_file(spark.read.parquet(trips.trip_dedup(spark, folder).inputFiles()[0].rsplit("/", 1)[0]))
+
+
+@pytest.mark.parametrize("job", [collapsed, daily_totals, quarantine, distinct_trips])
 def test_a_larger_table_gives_more_tasks_not_larger_ones(spark, tmp_dir, job):
     rows = {n: [r["count"] for r in job(spark, trip_table(spark, f"{tmp_dir}/{n}", n)).collect()] for n in (4000, 16000)}
     assert {n: sum(counts) for n, counts in rows.items()} == {4000: 4000, 16000: 16000}
