@@ -59,6 +59,17 @@ def test_a_larger_table_gives_more_tasks_not_larger_ones(spark, tmp_dir, job):
     assert max(rows[16000]) < 2 * max(rows[4000])
 
 
+def test_more_trips_do_not_make_tasks_sum_more_seconds(spark, tmp_dir):
+    """Each trip starts 60 seconds after the one before and lasts 600, so it ends as another one starts."""
+    seconds = {}
+    for n in (4000, 16000):
+        peaks = trips.trip_peak_concurrency(spark, trip_table(spark, f"{tmp_dir}/{n}", n))
+        changes = spark.read.parquet(peaks.inputFiles()[0].rsplit("/", 1)[0])
+        seconds[n] = [r["count"] for r in by_file(changes).collect()]
+        assert sum(seconds[n]) == n + 10 and {r.peak_trips for r in peaks.collect()} == {10}
+    assert max(seconds[16000]) < 2 * max(seconds[4000])
+
+
 def test_the_quality_report_shuffles_no_trip_text(spark, tmp_dir, capsys):
     trip_quality.trip_quality_report(spark, trip_table(spark, tmp_dir, 1000)).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
