@@ -70,6 +70,18 @@ def test_more_trips_do_not_make_tasks_sum_more_seconds(spark, tmp_dir):
     assert max(seconds[16000]) < 2 * max(seconds[4000])
 
 
+def test_copies_of_whole_lines_are_found_by_one_sort(spark, tmp_dir, capsys):
+    """Hash tables would hold every line of a task twice."""
+    raw = trips.raw_trips(spark, trip_table(spark, tmp_dir, 1000))
+    lines = trip_quality.whole_lines(raw.unionByName(raw))
+    lines.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" not in plan and plan.count("- Sort [") == 1
+    assert lines.columns == raw.columns and sorted(lines.collect()) == sorted(raw.collect())
+    untimed = raw.drop("landed_at")
+    assert sorted(trip_quality.whole_lines(untimed.unionByName(untimed)).collect()) == sorted(untimed.collect())
+
+
 def test_the_quality_report_shuffles_no_trip_text(spark, tmp_dir, capsys):
     trip_quality.trip_quality_report(spark, trip_table(spark, tmp_dir, 1000)).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
